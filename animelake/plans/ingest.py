@@ -31,8 +31,17 @@ from animelake.functions.numbers import half_up_div
 from animelake.functions.text import blank_to_null, normalize_category, py_strip
 from animelake.operators.first_valid import label_first_valid
 from animelake.operators.prefix import running_total
-from animelake.schemas import ANL_COLUMNS, ANL_URL_PREFIX, MAL_COLUMNS, MAL_SEASONS, MAL_URL_PREFIX
-from animelake.session import is_complete, stable_dir
+from animelake.schemas import (
+    ANL_COLUMNS,
+    ANL_SCHEMA,
+    ANL_URL_PREFIX,
+    MAL_COLUMNS,
+    MAL_SCHEMA,
+    MAL_SEASONS,
+    MAL_URL_PREFIX,
+)
+from animelake.session import fresh_dir, is_complete, stable_dir
+from animelake.sources.page_files import read_page_files, write_page_files
 from animelake.sources.records import write_catalog_csv, write_json_records
 from animelake.sources.tables import read_table
 
@@ -500,3 +509,24 @@ def mal_cleaning_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def mal_take_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     return take_pages(_responses(spark, folder, "mal_responses"), MAL_SOURCE, max_pages=50, count_name="item_count")
+
+
+# ---------------------------------------------------------------- page files
+
+
+def page_files_roundtrip(
+    spark: SparkSession, labelled: DataFrame, columns: list[str], schema, folder: str, prefix: str
+) -> DataFrame:
+    """Write the flattened records as one JSON array file per page, then merge the files back."""
+    written = write_page_files(labelled.select("page", "pos", *columns), columns, folder, prefix).first()
+    if written is None:
+        raise RuntimeError("page files were not written")
+    return read_page_files(spark, folder, prefix, schema)
+
+
+def anl_page_files_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    return page_files_roundtrip(spark, _anl(spark, folder), ANL_COLUMNS, ANL_SCHEMA, fresh_dir(spark, "anl_page_files"), "anime_page_")
+
+
+def mal_page_files_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    return page_files_roundtrip(spark, _mal(spark, folder), MAL_COLUMNS, MAL_SCHEMA, fresh_dir(spark, "mal_page_files"), "mal_page_")

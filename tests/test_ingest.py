@@ -202,3 +202,22 @@ def test_mal_rules_repairs_and_empty_pages(spark):
     assert flat[(1, 5)].score is None and flat[(1, 6)].score is None
     pages = [tuple(r) for r in I.take_pages(responses(spark, rows), I.MAL_SOURCE, max_pages=50, count_name="item_count").collect()]
     assert pages == [(1, 9, 9)]
+
+
+def test_page_files_merge_in_numeric_order(spark, scratch_dir):
+    rows = [(n, n, n, 200, anl_body([anl_item(n * 10 + i, title={"romaji": "ü \"q\"", "english": None, "native": "星"}) for i in range(2)])) for n in (1, 2, 10)]
+    lab = I.anl_labelled_records(responses(spark, rows))
+    back = I.page_files_roundtrip(spark, lab, ANL_COLUMNS, I.ANL_SCHEMA, scratch_dir, "anime_page_")
+    got = back.collect()
+    assert [(r.page, r.pos) for r in got] == [(1, 0), (1, 1), (2, 0), (2, 1), (10, 0), (10, 1)]
+    assert got[0].title_romaji == 'ü "q"' and got[0].title_english is None and got[0].title_native == "星"
+    import os
+    assert sorted(os.listdir(scratch_dir)) == ["anime_page_1.json", "anime_page_10.json", "anime_page_2.json"]
+    assert '"title_english":null' in open(os.path.join(scratch_dir, "anime_page_1.json"), encoding="utf-8").read()
+
+
+def test_page_files_roundtrip_equals_flatten(spark, sf001):
+    a = I.anl_flatten_responses_job(spark, sf001).collect()
+    b = I.anl_page_files_roundtrip_job(spark, sf001).collect()
+    assert a == b
+    assert I.mal_flatten_responses_job(spark, sf001).collect() == I.mal_page_files_roundtrip_job(spark, sf001).collect()
