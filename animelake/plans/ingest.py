@@ -192,10 +192,11 @@ def _missing(v: Column) -> Column:
     return J.is_missing(v) | J.is_empty_string(v)
 
 
-def anl_labelled_records(responses: DataFrame) -> DataFrame:
-    """Every anl record with page, pos, the 22 flat fields, ``c_*`` cleaned fields, ``m_*`` missing flags and ``label``."""
+def anl_judged_records(responses: DataFrame) -> DataFrame:
+    """Every anl record before labelling: page, pos, the 22 flat fields, ``c_*`` cleaned fields,
+    ``m_*`` missing flags, ``valid`` and the numeric ``id_key`` used for de-duplication."""
     raw = _raw(raw_records(landed_pages(responses, ANL_SOURCE)), _ANL_PATHS)
-    flat = raw.select(
+    return raw.select(
         "page",
         "pos",
         *_anl_flat_columns(),
@@ -203,16 +204,19 @@ def anl_labelled_records(responses: DataFrame) -> DataFrame:
         _anl_valid().alias("valid"),
         J.numeric_key(_v("id")).alias("id_key"),
         *[_missing(_v(c)).alias(f"m_{c}") for c in _ANL_PROFILE],
+    ).select(
+        "page", "pos", *ANL_COLUMNS, *_anl_clean_columns(), *[f"m_{c}" for c in _ANL_PROFILE], "valid", "id_key"
     )
-    labelled = label_first_valid(flat, F.col("id_key"), F.col("valid"), ["page", "pos"])
-    return labelled.select(
-        "page",
-        "pos",
-        *ANL_COLUMNS,
-        *_anl_clean_columns(),
-        *[f"m_{c}" for c in _ANL_PROFILE],
-        "label",
-    )
+
+
+def label_records(judged: DataFrame) -> DataFrame:
+    """Add ``label`` (kept / invalid / duplicate) by first-valid-wins in (page, pos) order."""
+    return label_first_valid(judged, F.col("id_key"), F.col("valid"), ["page", "pos"]).drop("valid", "id_key")
+
+
+def anl_labelled_records(responses: DataFrame) -> DataFrame:
+    """Every anl record with page, pos, the 22 flat fields, ``c_*`` cleaned fields, ``m_*`` missing flags and ``label``."""
+    return label_records(anl_judged_records(responses))
 
 
 # ---------------------------------------------------------------- mal records
@@ -272,19 +276,22 @@ def _mal_clean_columns() -> list[Column]:
     return [out[c].alias(f"c_{c}") for c in MAL_COLUMNS]
 
 
-def mal_labelled_records(responses: DataFrame) -> DataFrame:
-    """Every mal record with page, pos, the 18 flat fields, ``c_*`` cleaned fields and ``label``."""
+def mal_judged_records(responses: DataFrame) -> DataFrame:
+    """Every mal record before labelling: page, pos, the 18 flat fields, ``c_*`` cleaned fields, ``valid``, ``id_key``."""
     raw = _raw(raw_records(landed_pages(responses, MAL_SOURCE)), _MAL_PATHS)
-    flat = raw.select(
+    return raw.select(
         "page",
         "pos",
         *_mal_flat_columns(),
         *[F.col(f"v_{c}") for c in _MAL_PATHS],
         _mal_valid().alias("valid"),
         J.numeric_key(_v("mal_id")).alias("id_key"),
-    )
-    labelled = label_first_valid(flat, F.col("id_key"), F.col("valid"), ["page", "pos"])
-    return labelled.select("page", "pos", *MAL_COLUMNS, *_mal_clean_columns(), "label")
+    ).select("page", "pos", *MAL_COLUMNS, *_mal_clean_columns(), "valid", "id_key")
+
+
+def mal_labelled_records(responses: DataFrame) -> DataFrame:
+    """Every mal record with page, pos, the 18 flat fields, ``c_*`` cleaned fields and ``label``."""
+    return label_records(mal_judged_records(responses))
 
 
 # ---------------------------------------------------------------- views over labelled records
