@@ -40,7 +40,7 @@ from animelake.schemas import (
     MAL_SEASONS,
     MAL_URL_PREFIX,
 )
-from animelake.session import fresh_dir, is_complete, stable_dir
+from animelake.session import fresh_dir, is_complete, shared_root, stable_dir
 from animelake.sources.page_files import read_page_files, write_page_files
 from animelake.sources.records import write_catalog_csv, write_json_records
 from animelake.sources.tables import read_table
@@ -408,7 +408,7 @@ def _once(spark: SparkSession, path: str, write) -> None:
 def run_ingest(
     spark: SparkSession,
     responses: DataFrame,
-    labelled_fn,
+    judge_fn,
     columns: list[str],
     out_dir: str,
     with_csv: bool,
@@ -416,14 +416,16 @@ def run_ingest(
 ) -> DataFrame:
     """Ingest landed pages into ``out_dir`` and return the cleaned records.
 
-    Writes, each once and resumably: the labelled records (Parquet, so the
-    bodies are parsed once), cleaned records as Parquet and as JSON with
+    Writes, each once and resumably: the judged records (Parquet, so the
+    bodies are parsed once), the labelled records, cleaned records as Parquet and as JSON with
     nulls kept, optionally as header CSV, the cleaning summary and optionally
     the missing-value profile.  A rerun or a resumed run skips finished
     outputs and overwrites unfinished ones, so nothing is written twice.
     """
+    judged_path = f"{out_dir}/judged"
+    _once(spark, judged_path, lambda p: judge_fn(responses).write.mode("overwrite").parquet(p))
     lab_path = f"{out_dir}/labelled"
-    _once(spark, lab_path, lambda p: labelled_fn(responses).write.mode("overwrite").parquet(p))
+    _once(spark, lab_path, lambda p: label_records(spark.read.parquet(judged_path)).write.mode("overwrite").parquet(p))
     labelled = spark.read.parquet(lab_path)
     clean = clean_records(labelled, columns)
     _once(spark, f"{out_dir}/clean", lambda p: clean.write.mode("overwrite").parquet(p))
@@ -443,13 +445,13 @@ def _responses(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def anl_ingest(spark: SparkSession, responses_path: str, out_dir: str) -> DataFrame:
     """Whole anl ingest from the responses table at ``responses_path`` into ``out_dir``."""
     responses = spark.read.parquet(responses_path)
-    return run_ingest(spark, responses, anl_labelled_records, ANL_COLUMNS, out_dir, with_csv=True, with_profile=True)
+    return run_ingest(spark, responses, anl_judged_records, ANL_COLUMNS, out_dir, with_csv=True, with_profile=True)
 
 
 def mal_ingest(spark: SparkSession, responses_path: str, out_dir: str) -> DataFrame:
     """Whole mal ingest from the responses table at ``responses_path`` into ``out_dir``."""
     responses = spark.read.parquet(responses_path)
-    return run_ingest(spark, responses, mal_labelled_records, MAL_COLUMNS, out_dir, with_csv=False, with_profile=False)
+    return run_ingest(spark, responses, mal_judged_records, MAL_COLUMNS, out_dir, with_csv=False, with_profile=False)
 
 
 def _ingest_dir(spark: SparkSession, job: str, path: str) -> str:
@@ -466,16 +468,28 @@ def mal_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return mal_ingest(spark, path, _ingest_dir(spark, "mal_ingest", path))
 
 
+def _judged_once(spark: SparkSession, judged: DataFrame) -> DataFrame:
+    """Parse the response bodies once: labelling reads the judged records twice (records and
+    first-valid positions), so they are checkpointed to the shared checkpoint folder."""
+    shared_root(spark)
+    return judged.checkpoint(eager=True)
+
+
+def labelled_from_tables(spark: SparkSession, folder: str, catalog: str) -> DataFrame:
+    """Labelled records of the ``anl`` or ``mal`` responses table in ``folder``, bodies parsed once."""
+    return _anl(spark, folder) if catalog == "anl" else _mal(spark, folder)
+
+
 def _anl(spark: SparkSession, folder: str) -> DataFrame:
-    return anl_labelled_records(_responses(spark, folder, "anl_responses"))
+    return label_records(_judged_once(spark, anl_judged_records(_responses(spark, folder, "anl_responses"))))
 
 
 def _mal(spark: SparkSession, folder: str) -> DataFrame:
-    return mal_labelled_records(_responses(spark, folder, "mal_responses"))
+    return label_records(_judged_once(spark, mal_judged_records(_responses(spark, folder, "mal_responses"))))
 
 
 def anl_flatten_responses_job(spark: SparkSession, folder: str) -> DataFrame:
-    return flat_records(_anl(spark, folder), ANL_COLUMNS)
+    return flat_records(anl_judged_records(_responses(spark, folder, "anl_responses")), ANL_COLUMNS)
 
 
 def anl_record_labels_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,7 +513,7 @@ def anl_take_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mal_flatten_responses_job(spark: SparkSession, folder: str) -> DataFrame:
-    return flat_records(_mal(spark, folder), MAL_COLUMNS)
+    return flat_records(mal_judged_records(_responses(spark, folder, "mal_responses")), MAL_COLUMNS)
 
 
 def mal_record_labels_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,8 +546,10 @@ def page_files_roundtrip(
 
 
 def anl_page_files_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
-    return page_files_roundtrip(spark, _anl(spark, folder), ANL_COLUMNS, ANL_SCHEMA, fresh_dir(spark, "anl_page_files"), "anime_page_")
+    judged = anl_judged_records(_responses(spark, folder, "anl_responses"))
+    return page_files_roundtrip(spark, judged, ANL_COLUMNS, ANL_SCHEMA, fresh_dir(spark, "anl_page_files"), "anime_page_")
 
 
 def mal_page_files_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
-    return page_files_roundtrip(spark, _mal(spark, folder), MAL_COLUMNS, MAL_SCHEMA, fresh_dir(spark, "mal_page_files"), "mal_page_")
+    judged = mal_judged_records(_responses(spark, folder, "mal_responses"))
+    return page_files_roundtrip(spark, judged, MAL_COLUMNS, MAL_SCHEMA, fresh_dir(spark, "mal_page_files"), "mal_page_")

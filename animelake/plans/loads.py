@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from animelake.operators.keyed import replace_rows
-from animelake.plans.ingest import anl_labelled_records, clean_records, mal_labelled_records
+from animelake.plans.ingest import clean_records, labelled_from_tables
 from animelake.schemas import (
     ANL_COLUMNS,
     ANL_JDBC_TYPES,
@@ -83,9 +83,8 @@ def relational_load(
 
 
 def _clean(spark: SparkSession, folder: str, catalog: str) -> DataFrame:
-    if catalog == "anl":
-        return clean_records(anl_labelled_records(read_table(spark, folder, "anl_responses")), ANL_COLUMNS)
-    return clean_records(mal_labelled_records(read_table(spark, folder, "mal_responses")), MAL_COLUMNS)
+    columns = ANL_COLUMNS if catalog == "anl" else MAL_COLUMNS
+    return clean_records(labelled_from_tables(spark, folder, catalog), columns)
 
 
 def write_loaded_catalog(spark: SparkSession, catalog: DataFrame, records: DataFrame, key: str, out_dir: str) -> DataFrame:
