@@ -1,7 +1,6 @@
 """Literal, case-insensitive substring search of many queries over a large table.
 
-Each title is indexed by its distinct 1-, 2- and 3-character substrings
-("grams").  A query of up to three characters is itself a gram, so its
+Each title is indexed by its 1-, 2- and 3-character substrings ("grams").  A query of up to three characters is itself a gram, so its
 matches are exactly the index rows of that gram.  A longer query probes the
 index with its rarest trigram and each candidate is verified with a literal
 ``contains``.  Everything is an equi-join on the gram, so no query is
@@ -18,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from animelake.session import shared_root
+
 GRAM = 3
 
 
@@ -29,43 +30,56 @@ def _grams(text: F.Column, n: int) -> F.Column:
 
 
 def gram_index(titles: DataFrame, key: str, text: str) -> DataFrame:
-    """(gram, key) for every distinct 1..3-character substring of the lower-cased ``text``."""
+    """(key, gram) for every 1..3-character substring of the lower-cased ``text`` (repeats included).
+
+    Positions are exploded and cut with plain column expressions, which stay
+    inside generated code; a gram repeated in one title appears once per
+    occurrence, so consumers count frequencies by occurrence and de-duplicate
+    matches.
+    """
     t = F.lower(F.col(text))
-    grams = F.array_distinct(F.concat(*[_grams(t, n) for n in range(1, GRAM + 1)]))
-    return titles.where(F.col(text).isNotNull()).select(F.col(key), F.explode(grams).alias("gram"))
+    pos = titles.where(F.col(text).isNotNull()).select(
+        F.col(key), t.alias("__t"), F.explode(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1)))).alias("__i")
+    )
+    cut = [
+        F.when(F.length("__t") - F.col("__i") + 1 >= n, F.substring(F.col("__t"), F.col("__i"), n))
+        for n in range(1, GRAM + 1)
+    ]
+    return pos.select(F.col(key), F.explode(F.array(*cut)).alias("gram")).where(F.col("gram").isNotNull())
 
 
 def match_queries(titles: DataFrame, key: str, text: str, queries: DataFrame) -> DataFrame:
     """(q, key) for every distinct lower-cased query ``q`` and every row whose lower-cased text contains it.
 
     The empty query matches every row, including rows whose text is null.
+    Only grams some query probes are kept in the index, so its size follows
+    the queries' text, not every substring of every title.
     """
+    shared_root(titles.sparkSession)
     qs = queries.select("q").distinct()
-    index = gram_index(titles, key, text)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-
-    short = qs.where((F.length("q") > 0) & (F.length("q") <= GRAM))
-    short_matches = short.join(index.withColumnRenamed("gram", "q"), "q")
+    short = qs.where((F.length("q") > 0) & (F.length("q") <= GRAM)).select("q", F.col("q").alias("gram"))
+    probes = qs.where(F.length("q") > GRAM).select("q", F.explode(F.array_distinct(_grams(F.col("q"), GRAM))).alias("gram"))
+    needed = short.select("gram").unionByName(probes.select("gram")).distinct()
+    # Read three times below (frequencies, short and long probes), so computed once.
+    index = gram_index(titles, key, text).join(needed, "gram", "left_semi").checkpoint(eager=True)
 
-    long_q = qs.where(F.length("q") > GRAM)
-    probes = long_q.select("q", F.explode(F.array_distinct(_grams(F.col("q"), GRAM))).alias("gram"))
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     rarest = (
         probes.join(freq, "gram", "left")
         .withColumn("freq", F.coalesce("freq", F.lit(0)))
         .groupBy("q")
         .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
     )
+    short_matches = short.join(index, "gram").select("q", key)
     candidates = rarest.join(index, "gram").select("q", key)
     lowered = titles.select(F.col(key), F.lower(F.col(text)).alias("__t"))
-    long_matches = (
-        candidates.join(lowered, key).where(F.contains(F.col("__t"), F.col("q"))).select("q", key)
-    )
+    long_matches = candidates.join(lowered, key).where(F.contains(F.col("__t"), F.col("q"))).select("q", key)
 
     # At most one distinct empty query exists, so broadcasting it is size-safe and keeps
     # the whole table from hashing into the single partition of the constant key ''.
     empty = qs.where(F.length("q") == 0)
     everything = titles.select(F.lit("").alias("q"), F.col(key)).join(F.broadcast(empty), "q", "left_semi")
-    return short_matches.select("q", key).unionByName(long_matches).unionByName(everything)
+    return short_matches.unionByName(long_matches).distinct().unionByName(everything)
 
 
 def page_of_matches(

@@ -1,4 +1,4 @@
-"""Approximate aggregates: distinct counts with HyperLogLog++ and quantiles with a sketch.
+"""Approximate aggregates: distinct counts with HLL sketches and quantiles with a sketch.
 
 Both keep a fixed-size sketch per group and merge sketches across partitions,
 so a large or hot group never has to be held whole in one task.
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from animelake.operators.labels import explode_labels
 from animelake.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps errors well inside 5%.
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch's register count: about 0.8% relative standard error, so
+# estimates stay well inside 5%; small groups stay in the sketch's compact list mode.
+HLL_LG_K = 14
 # Quantile sketch accuracy: rank error about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
@@ -22,7 +23,7 @@ def approx_distinct_tags_by_format(catalog: DataFrame) -> DataFrame:
     """Estimated distinct non-empty tag entries per stored format (0 when a format has none)."""
     rows = catalog.where(F.col("format").isNotNull()).select("format", "tags")
     entries = explode_labels(rows.where(F.col("tags").isNotNull()), "tags", ",", "tag", lower_trim=True, drop_empty=True)
-    est = entries.groupBy("format").agg(F.approx_count_distinct("tag", DISTINCT_RSD).alias("n"))
+    est = entries.groupBy("format").agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", HLL_LG_K)).alias("n"))
     formats = rows.select("format").distinct()
     return formats.join(est, "format", "left").select(
         "format", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_distinct_tags")
@@ -39,10 +40,11 @@ def approx_score_quantiles_by_format(catalog: DataFrame) -> DataFrame:
 def approx_changed_titles_per_day(changes: DataFrame) -> DataFrame:
     """Per UTC day of changed_at: estimated distinct ids changed, and the exact number of distinct changes."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).cast("int"))
-    rows = changes.select("change_id", "id", day.alias("day"))
-    return rows.groupBy("day").agg(
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("approx_titles"),
-        F.count_distinct("change_id").alias("approx_changes"),
+    # Copies share change_id (and so the day): one row per change first, then per-day figures.
+    distinct_changes = changes.select("change_id", "id", day.alias("day")).groupBy("day", "change_id").agg(F.any_value("id").alias("id"))
+    return distinct_changes.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", HLL_LG_K)).cast("double").alias("approx_titles"),
+        F.count(F.lit(1)).alias("approx_changes"),
     ).orderBy("day")
 
 

@@ -13,7 +13,7 @@ from animelake.operators.keyed import latest_per_key
 from animelake.operators.search import match_queries, page_of_matches
 from animelake.plans.anl_reports import genre_advanced_stats
 from animelake.schemas import ANL_COLUMNS
-from animelake.session import fresh_dir
+from animelake.session import fresh_dir, shared_root
 from animelake.sources.tables import read_table
 
 LIST_COLUMNS = ["id", "title_english", "duration", "score", "genres", "studio", "start_year"]
@@ -65,7 +65,9 @@ def browse(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Per search request, the requested ten-row page of matching titles in text order of ``id``."""
     searches = _searches(requests).withColumn("page", F.coalesce(F.col("page"), F.lit(1)).cast("bigint"))
     wanted = searches.where(F.col("page") >= 1).select("q", "page").distinct()
-    matches = match_queries(catalog, "id", "title_english", searches)
+    # The matches feed both the bucket sizes and the ranking, so they are computed once.
+    shared_root(catalog.sparkSession)
+    matches = match_queries(catalog, "id", "title_english", searches).checkpoint(eager=True)
     pages = page_of_matches(matches, "id", wanted, PAGE_SIZE)
     answered = searches.join(pages, ["q", "page"]).select("request_id", "position", "id")
     return answered.join(list_titles(catalog), "id").select("request_id", "position", *LIST_COLUMNS)

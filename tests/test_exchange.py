@@ -124,3 +124,19 @@ def test_report_batch_writes_sorted_csv(spark, sf001, scratch_dir):
     back = spark.read.options(header="true").csv(f"{scratch_dir}/anime_by_year").collect()
     years = [int(r.start_year) for r in back]
     assert years == sorted(years)
+
+
+def test_changed_titles_per_day_within_bounds(spark, sf001):
+    import collections
+
+    ids = collections.defaultdict(set)
+    changes = collections.defaultdict(set)
+    for r in spark.read.parquet(f"{sf001}/catalog_changes.parquet").collect():
+        day = r.changed_at.astimezone(timezone.utc).date()
+        ids[day].add(r.id)
+        changes[day].add(r.change_id)
+    got = {r.day: (r.approx_titles, r.approx_changes) for r in AP.approx_changed_titles_per_day_job(spark, sf001).collect()}
+    assert set(got) == set(ids)
+    for d, (titles, n) in got.items():
+        assert n == len(changes[d])
+        assert abs(titles - len(ids[d])) <= 0.05 * len(ids[d])
