@@ -31,6 +31,7 @@ from animelake.functions.numbers import half_up_div
 from animelake.functions.text import blank_to_null, normalize_category, py_strip
 from animelake.operators.first_valid import label_first_valid
 from animelake.operators.prefix import running_total
+from animelake.operators.spread import spread
 from animelake.schemas import (
     ANL_COLUMNS,
     ANL_SCHEMA,
@@ -62,7 +63,7 @@ MAL_SOURCE = Source("mal", "$.data", "$.pagination.has_next_page", nonempty=True
 
 def landed_pages(responses: DataFrame, src: Source) -> DataFrame:
     """One row per page with a landed attempt: page, fetch_id, items (array of VARIANT), item_count, has_next."""
-    parsed = responses.where(F.col("http_status") == 200).select(
+    parsed = spread(responses.where(F.col("http_status") == 200), "fetch_id").select(
         "page", "fetched_at", "fetch_id", F.from_json(F.col("body"), "variant").alias("doc")
     )
     items_v = J.field(F.col("doc"), src.items_path)
