@@ -47,3 +47,25 @@ def pad_to(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     for name, dtype in columns:
         out.append((F.col(name) if name in present else F.lit(None)).cast(dtype).alias(name))
     return df.select(*out)
+
+
+def put_rows(table: DataFrame, rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Blind upsert from a form: every row writes all fields of its key; omitted fields become null.
+
+    With several rows for one key, the greatest ``order`` tuple wins (the last write).
+    """
+    if order:
+        rows = latest_per_key(rows, key, list(order))
+    padded = pad_to(rows, [(f.name, f.dataType.simpleString()) for f in table.schema.fields])
+    return replace_rows(table, padded, key)
+
+
+edit_rows = put_rows
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches with the same columns, keeping repeats (UNION ALL)."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

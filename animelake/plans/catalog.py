@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from animelake.operators.keyed import latest_per_key
+from animelake.functions.text import contains_literal
+from animelake.operators.keyed import latest_per_key, put_rows
+from animelake.operators.pages import paginate
 from animelake.operators.search import match_queries, page_of_matches
 from animelake.plans.anl_reports import genre_advanced_stats
-from animelake.schemas import ANL_COLUMNS
+from animelake.schemas import ANL_COLUMNS, ANL_SCHEMA
 from animelake.session import fresh_dir, shared_root
+from animelake.sources.records import read_catalog_csv
 from animelake.sources.tables import read_table
 
 LIST_COLUMNS = ["id", "title_english", "duration", "score", "genres", "studio", "start_year"]
@@ -272,3 +275,16 @@ v AS (
   ], lambda x: x IS NOT NULL) AS violations FROM c)
 SELECT change_id, len(violations) = 0 AS ok, violations FROM v
 """
+
+
+def bulk_import(spark: SparkSession, table: DataFrame, csv_path: str) -> DataFrame:
+    """Put every row of a cleaned catalog CSV under its id; importing the same file again changes nothing."""
+    return put_rows(table, read_catalog_csv(spark, csv_path, ANL_SCHEMA), "id")
+
+
+def list_page(catalog: DataFrame, q: str, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the list view for a single search, in text order of the id."""
+    rows = list_titles(catalog)
+    if q != "":
+        rows = rows.where(F.coalesce(contains_literal(F.col("title_english"), F.lit(q)), F.lit(False)))
+    return paginate(rows, [F.col("id").cast("string"), F.col("id")], page, size)
