@@ -54,13 +54,17 @@ def _sql_string(s: str) -> str:
 
 
 def register_external_table(spark: SparkSession, name: str, schema: StructType, path: str, quoted: bool) -> DataFrame:
-    """Declare (or re-declare) table ``name`` over the folder ``path`` and return it.
+    """Declare table ``name`` over the folder ``path`` and return it.
 
-    The table is external: dropping it leaves the folder in place.
+    The table is external (it never owns the folder).  If ``name`` is already
+    declared, it is pointed at ``path`` instead of being dropped.
     """
     options = QUOTED_READ if quoted else BARE
     opts = ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in options.items())
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING csv OPTIONS ({opts}) LOCATION {_sql_string(path)}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING csv OPTIONS ({opts}) LOCATION {_sql_string(path)}")
     return spark.table(name)
