@@ -352,7 +352,9 @@ def take_pages(
     most that many page numbers.  Uses anti-joins, aggregates and a blocked
     running total; nothing is gathered into one task.
     """
-    landed = landed_pages(responses, src).select("page", "item_count", "has_next")
+    # One small row per page, read three times below; parse the bodies once.
+    shared_root(responses.sparkSession)
+    landed = landed_pages(responses, src).select("page", "item_count", "has_next").checkpoint(eager=True)
     start = (
         responses.agg(F.min("page").alias("f"))
         if first_page is None
