@@ -109,14 +109,17 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 _URL_RULE = "^[A-Za-z][A-Za-z0-9+.-]*://[^\\s/?#]+([/?#]|$)"
 
 
-def _tenths_ok(c: str) -> F.Column:
+def _score_ok(c: str, max_score: float, step: str) -> F.Column:
     v = F.col(c)
-    whole_tenths = (v.cast("decimal(20,6)") * 10) % 1 == 0
-    return v.isNull() | (v.between(0, 100) & whole_tenths)
+    on_step = (v.cast("decimal(20,6)") / F.lit(step).cast("decimal(20,6)")) % 1 == 0
+    return v.isNull() | (v.between(0, max_score) & on_step)
 
 
-def entry_violations(changes: DataFrame) -> DataFrame:
-    """Add and edit changes with the entry-form rules each breaks (a null field passes all but id)."""
+def entry_violations(changes: DataFrame, max_score: float = 100, score_step: str = "0.1") -> DataFrame:
+    """Add and edit changes with the entry-form rules each breaks (a null field passes all but id).
+
+    Scores must lie in 0..``max_score`` and be whole multiples of ``score_step``.
+    """
     rows = changes.where(F.col("action").isin("add", "edit")).dropDuplicates(["change_id"])
 
     def rule(name: str, ok: F.Column) -> F.Column:
@@ -129,8 +132,8 @@ def entry_violations(changes: DataFrame) -> DataFrame:
         rule("id", F.col("id").isNotNull()),
         rule("duration", at_least("duration", 1)),
         rule("episodes", at_least("episodes", 1)),
-        rule("score", _tenths_ok("score")),
-        rule("meanScore", _tenths_ok("meanScore")),
+        rule("score", _score_ok("score", max_score, score_step)),
+        rule("meanScore", _score_ok("meanScore", max_score, score_step)),
         rule("start_year", F.col("start_year").isNull() | F.col("start_year").between(1900, 2030)),
         rule("popularity", at_least("popularity", 0)),
         rule("favourites", at_least("favourites", 0)),
