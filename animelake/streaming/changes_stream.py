@@ -2,10 +2,15 @@
 
 A streaming aggregate keeps, per title id, the winning change: the greatest
 (changed_at, change_id).  A change that arrives after a later-timed change of
-the same id loses to it, and a re-delivered copy changes nothing.  Each
-micro-batch receives the ids whose winner may have changed and applies them
-to the previous version of the table (add or edit writes the whole row,
-delete removes it); the result is written as the batch's version.
+the same id loses to it, and a re-delivered copy changes nothing.
+
+Each micro-batch writes only the ids whose winner may have changed, to
+``log/batch=<id>`` (overwritten if the batch runs again, so a restart
+repeats nothing).  Every ``compact_every`` batches the log since the last
+compaction is applied to the previous table version and written as
+``table/v=<id>``.  The current table is the latest version with the later
+log applied, using the same :func:`apply_changes` as the batch job, so a
+micro-batch costs in proportion to its changes, not to the table.
 """
 
 from __future__ import annotations
@@ -14,10 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from animelake.plans.catalog import apply_changes
 from animelake.schemas import ANL_COLUMNS, CHANGES_SCHEMA
-from animelake.streaming.versions import current_version, previous_version, version_path
+from animelake.session import path_exists
+from animelake.streaming.versions import completed_versions, version_path
 
 _FIELDS = ANL_COLUMNS[1:]
+_LOG_COLUMNS = ["change_id", "id", "action", "changed_at", *_FIELDS]
+
+
+def _log_between(spark: SparkSession, log_dir: str, after: int, upto: int | None) -> DataFrame:
+    empty = spark.createDataFrame([], CHANGES_SCHEMA).select(*_LOG_COLUMNS)
+    if not path_exists(spark, log_dir):
+        return empty
+    log = spark.read.parquet(log_dir).where(F.col("batch") > after)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+    return log.select(*_LOG_COLUMNS)
+
+
+def _table_as_of(spark: SparkSession, work_dir: str, base: DataFrame, upto: int | None) -> DataFrame:
+    versions = [v for v in completed_versions(spark, f"{work_dir}/table") if upto is None or v <= upto]
+    if versions:
+        start, table = versions[-1], spark.read.parquet(version_path(f"{work_dir}/table", versions[-1]))
+    else:
+        start, table = -1, base.select(*ANL_COLUMNS)
+    return apply_changes(table, _log_between(spark, f"{work_dir}/log", start, upto))
 
 
 def start_changes_stream(
@@ -27,26 +54,24 @@ def start_changes_stream(
     work_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Maintain ``<work_dir>/table`` from ``base_table`` and the change files arriving in ``source_dir``."""
-    table_root = f"{work_dir}/table"
+    """Maintain the table under ``work_dir`` from ``base_table`` and the change files arriving in ``source_dir``."""
     reader = spark.readStream.schema(CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     changes = reader.parquet(source_dir)
     winners = changes.groupBy("id").agg(
-        F.max_by(
-            F.struct("changed_at", "change_id", "action", *_FIELDS), F.struct("changed_at", "change_id")
-        ).alias("w")
+        F.max_by(F.struct("changed_at", "change_id", "action", *_FIELDS), F.struct("changed_at", "change_id")).alias("w")
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev_path = previous_version(spark, table_root, batch_id)
-        prev = spark.read.parquet(prev_path) if prev_path else base_table.select(*ANL_COLUMNS)
-        w = batch.select("id", "w.*")
-        kept = prev.join(w.select("id"), "id", "left_anti")
-        written = w.where(F.col("action") != "delete").select(*ANL_COLUMNS)
-        kept.unionByName(written).write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        logged = batch.select("id", "w.*").select(*_LOG_COLUMNS)
+        logged.write.mode("overwrite").parquet(f"{work_dir}/log/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            table = _table_as_of(spark, work_dir, base_table, batch_id - 1)
+            merged = apply_changes(table, logged)
+            merged.write.mode("overwrite").parquet(version_path(f"{work_dir}/table", batch_id))
 
     writer = (
         winners.writeStream.outputMode("update")
@@ -58,6 +83,12 @@ def start_changes_stream(
 
 
 def current_table(spark: SparkSession, work_dir: str, base_table: DataFrame) -> DataFrame:
-    """The maintained table as of the last completed micro-batch (the base table before any)."""
-    path = current_version(spark, f"{work_dir}/table")
-    return spark.read.parquet(path) if path else base_table.select(*ANL_COLUMNS)
+    """The maintained table: the latest compacted version with every later logged change applied."""
+    return _table_as_of(spark, work_dir, base_table, None)
+
+
+def compact(spark: SparkSession, work_dir: str, base_table: DataFrame, batch_id: int) -> str:
+    """Write the table as of ``batch_id`` as a compacted version; returns its folder."""
+    path = version_path(f"{work_dir}/table", batch_id)
+    _table_as_of(spark, work_dir, base_table, batch_id).write.mode("overwrite").parquet(path)
+    return path

@@ -10,9 +10,10 @@ Plan:
   records are flattened and judged, then written into the ``records`` table,
   partitioned by page, overwriting only those pages (a marker row per page
   makes a page that became empty overwrite its old records too).
-* The catalog is recomputed from all records with first-valid-wins labelling
-  by arrival order (page, pos), not by time of receipt, and written as the
-  batch's version.
+* The catalog is the first-valid-wins labelling of all records by arrival
+  order (page, pos), not by time of receipt.  It is written as a version
+  every ``compact_every`` batches and computed from the records on read, so
+  a micro-batch costs in proportion to the pages it changed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from animelake.plans.ingest import (
     mal_judged_records,
 )
 from animelake.schemas import ANL_COLUMNS, MAL_COLUMNS, RESPONSES_SCHEMA
+from animelake.session import path_exists
 from animelake.streaming.versions import current_version, version_path
 
 
@@ -47,8 +49,13 @@ def _landed_attempts(responses: DataFrame, src: Source) -> DataFrame:
     return responses.where(landed).select("page", "fetched_at", "fetch_id", "body")
 
 
+def _catalog_of(spark: SparkSession, work_dir: str, columns: list[str]) -> DataFrame:
+    records = spark.read.parquet(f"{work_dir}/records").where(~F.col("marker")).drop("marker")
+    return clean_records(label_records(records), columns)
+
+
 def _apply_batch(
-    spark: SparkSession, work_dir: str, judge: Callable[[DataFrame], DataFrame], columns: list[str]
+    spark: SparkSession, work_dir: str, judge: Callable[[DataFrame], DataFrame], columns: list[str], compact_every: int
 ) -> Callable[[DataFrame, int], None]:
     records_dir = f"{work_dir}/records"
     catalog_root = f"{work_dir}/catalog"
@@ -74,9 +81,8 @@ def _apply_batch(
             .partitionBy("page")
             .parquet(records_dir)
         )
-        records = spark.read.parquet(records_dir).where(~F.col("marker")).drop("marker")
-        clean = clean_records(label_records(records), columns)
-        clean.write.mode("overwrite").parquet(version_path(catalog_root, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            _catalog_of(spark, work_dir, columns).write.mode("overwrite").parquet(version_path(catalog_root, batch_id))
 
     return apply
 
@@ -88,6 +94,7 @@ def start_ingest_stream(
     catalog: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start the ingest stream of ``catalog`` ('anl' or 'mal') over the Parquet files arriving in ``source_dir``.
 
@@ -108,13 +115,20 @@ def start_ingest_stream(
     writer = (
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(_apply_batch(spark, work_dir, judge, columns))
+        .foreachBatch(_apply_batch(spark, work_dir, judge, columns, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_catalog(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """The cleaned catalog as of the last completed micro-batch."""
+def current_catalog(spark: SparkSession, work_dir: str, catalog: str) -> DataFrame | None:
+    """The cleaned catalog as of the last completed micro-batch (None before the first)."""
+    if not path_exists(spark, f"{work_dir}/records"):
+        return None
+    return _catalog_of(spark, work_dir, ANL_COLUMNS if catalog == "anl" else MAL_COLUMNS)
+
+
+def compacted_catalog(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """The catalog as written by the last compaction (None if none ran yet)."""
     path = current_version(spark, f"{work_dir}/catalog")
     return spark.read.parquet(path) if path else None

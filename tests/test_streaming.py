@@ -35,10 +35,10 @@ def test_ingest_stream_replaces_pages_and_survives_restart(spark, scratch_dir):
     ]
     spark.createDataFrame(first, RESPONSES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     start_ingest_stream(spark, src, work, "anl", max_files_per_trigger=1).awaitTermination()
-    assert sorted(r.id for r in current_catalog(spark, work).collect()) == [1, 2, 3]
+    assert sorted(r.id for r in current_catalog(spark, work, "anl").collect()) == [1, 2, 3]
     spark.createDataFrame(later, RESPONSES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     start_ingest_stream(spark, src, work, "anl", max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, current_catalog(spark, work).collect()))
+    got = sorted(map(tuple, current_catalog(spark, work, "anl").collect()))
     whole = spark.createDataFrame(first + later, RESPONSES_SCHEMA)
     expected = sorted(map(tuple, clean_records(anl_labelled_records(whole), ANL_COLUMNS).collect()))
     assert got == expected and sorted(r[0] for r in got) == [2, 3, 4]
@@ -49,7 +49,7 @@ def test_ingest_stream_equals_batch_on_real_table(spark, sf001, scratch_dir):
     df = spark.read.parquet(f"{sf001}/anl_responses.parquet").orderBy(F.rand(7))
     df.repartition(4).write.parquet(src)
     start_ingest_stream(spark, src, work, "anl", max_files_per_trigger=2).awaitTermination()
-    assert sorted(map(tuple, current_catalog(spark, work).collect())) == sorted(map(tuple, anl_clean_records_job(spark, sf001).collect()))
+    assert sorted(map(tuple, current_catalog(spark, work, "anl").collect())) == sorted(map(tuple, anl_clean_records_job(spark, sf001).collect()))
 
 
 def test_changes_stream_ignores_late_and_repeated_changes(spark, scratch_dir):
@@ -65,7 +65,7 @@ def test_changes_stream_ignores_late_and_repeated_changes(spark, scratch_dir):
     b2 = [(9, 1, "edit", T0 + timedelta(hours=1), "stale"), (10, 1, "edit", T0 + timedelta(hours=2), "a2"),
           (12, 3, "add", T0, "c"), (13, 2, "add", T0 + timedelta(hours=3), "b2")]
     changes(b1).coalesce(1).write.mode("append").parquet(src)
-    start_changes_stream(spark, base, src, work, max_files_per_trigger=1).awaitTermination()
+    start_changes_stream(spark, base, src, work, max_files_per_trigger=1, compact_every=1).awaitTermination()
     assert {r.id: r.title_romaji for r in current_table(spark, work, base).collect()} == {1: "a2"}
     changes(b2).coalesce(1).write.mode("append").parquet(src)
     start_changes_stream(spark, base, src, work, max_files_per_trigger=1).awaitTermination()
