@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` into the session's shuffle-partition count when its scan
-    yields fewer partitions than the cluster runs at once; otherwise return it unchanged.
+    """Hash-partition ``df`` on ``key`` into one partition per core of the cluster when its scan
+    yields fewer partitions than that; otherwise return it unchanged.
 
     Parsing large text (API response bodies) costs far more than moving it, so a few big input
-    files must not leave most cores idle.  ``key`` should be unique or nearly so (not a grouping
-    key), so one hot group is spread too.
+    files must not leave most cores idle.  A large input already scans in many splits, so the
+    extra shuffle happens only for inputs small enough to move cheaply.  ``key`` should be unique
+    or nearly so (not a grouping key), so one hot group is spread too.
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    n = max(parallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, key)
+    return df.repartition(parallelism, key)
