@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from animelake.operators.labels import explode_labels
+from animelake.functions.lists import split_literal
 from animelake.sources.tables import read_table
 
 # Log2 of the HLL sketch's register count: about 0.8% relative standard error, so
@@ -20,14 +20,17 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_tags_by_format(catalog: DataFrame) -> DataFrame:
-    """Estimated distinct non-empty tag entries per stored format (0 when a format has none)."""
-    rows = catalog.where(F.col("format").isNotNull()).select("format", "tags")
-    entries = explode_labels(rows.where(F.col("tags").isNotNull()), "tags", ",", "tag", lower_trim=True, drop_empty=True)
-    est = entries.groupBy("format").agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", HLL_LG_K)).alias("n"))
-    formats = rows.select("format").distinct()
-    return formats.join(est, "format", "left").select(
-        "format", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_distinct_tags")
+    """Estimated distinct non-empty tag entries per stored format (0 when a format has none).
+
+    One scan and one aggregate: a title without tags contributes a null entry,
+    which keeps its format in the result without adding to the sketch.
+    """
+    entries = F.filter(
+        F.transform(split_literal(F.col("tags"), ","), lambda e: F.lower(F.trim(e))), lambda e: e != F.lit("")
     )
+    rows = catalog.where(F.col("format").isNotNull()).select("format", F.explode_outer(entries).alias("tag"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("tag", HLL_LG_K))
+    return rows.groupBy("format").agg(F.coalesce(est, F.lit(0)).cast("double").alias("approx_distinct_tags"))
 
 
 def approx_score_quantiles_by_format(catalog: DataFrame) -> DataFrame:
