@@ -36,74 +36,78 @@ def is_missing(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(vtype(v) == F.lit("STRING"), F.lit(False))
+def _t(v: Column, t: Column | None) -> Column:
+    return vtype(v) if t is None else t
 
 
-def is_integer(v: Column) -> Column:
-    return F.coalesce(vtype(v).isin(*_INT_TYPES), F.lit(False))
+def is_string(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(_t(v, t) == F.lit("STRING"), F.lit(False))
 
 
-def is_boolean(v: Column) -> Column:
-    return F.coalesce(vtype(v) == F.lit("BOOLEAN"), F.lit(False))
+def is_integer(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(_t(v, t).isin(*_INT_TYPES), F.lit(False))
 
 
-def is_number(v: Column) -> Column:
+def is_boolean(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(_t(v, t) == F.lit("BOOLEAN"), F.lit(False))
+
+
+def is_number(v: Column, t: Column | None = None) -> Column:
     """A JSON number: integer, decimal or floating point (booleans are not numbers)."""
-    t = vtype(v)
+    t = _t(v, t)
     return F.coalesce(t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
 
-def as_string(v: Column) -> Column:
+def as_string(v: Column, t: Column | None = None) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+    return F.when(is_string(v, t), F.try_variant_get(v, "$", "string"))
 
 
-def as_int(v: Column, dtype: str = "int") -> Column:
+def as_int(v: Column, dtype: str = "int", t: Column | None = None) -> Column:
     """The value if it is a JSON integer that fits ``dtype``, else null."""
-    return F.when(is_integer(v), F.try_variant_get(v, "$", dtype))
+    return F.when(is_integer(v, t), F.try_variant_get(v, "$", dtype))
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, t: Column | None = None) -> Column:
     """The value if it is a JSON number (integers included) and not NaN, else null."""
-    d = F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    d = F.when(is_number(v, t), F.try_variant_get(v, "$", "double"))
     return F.when(~F.isnan(d), d)
 
 
-def as_boolean(v: Column) -> Column:
-    return F.when(is_boolean(v), F.try_variant_get(v, "$", "boolean"))
+def as_boolean(v: Column, t: Column | None = None) -> Column:
+    return F.when(is_boolean(v, t), F.try_variant_get(v, "$", "boolean"))
 
 
-def is_empty_string(v: Column) -> Column:
-    return is_string(v) & (F.try_variant_get(v, "$", "string") == F.lit(""))
+def is_empty_string(v: Column, t: Column | None = None) -> Column:
+    return is_string(v, t) & (F.try_variant_get(v, "$", "string") == F.lit(""))
 
 
-def present_nonempty(v: Column) -> Column:
+def present_nonempty(v: Column, t: Column | None = None) -> Column:
     """Present, not JSON null and not the empty string."""
-    return ~is_missing(v) & ~is_empty_string(v)
+    return ~is_missing(v) & ~is_empty_string(v, t)
 
 
-def numeric_value(v: Column) -> Column:
+def numeric_value(v: Column, t: Column | None = None) -> Column:
     """A JSON number, or a string that parses as a number; NaN and other text give null."""
-    d = F.when(is_number(v), F.try_variant_get(v, "$", "double")).when(
-        is_string(v), F.try_variant_get(v, "$", "string").try_cast("double")
+    d = F.when(is_number(v, t), F.try_variant_get(v, "$", "double")).when(
+        is_string(v, t), F.try_variant_get(v, "$", "string").try_cast("double")
     )
     return F.when(~F.isnan(d), d)
 
 
-def repaired_count(v: Column) -> Column:
+def repaired_count(v: Column, t: Column | None = None) -> Column:
     """A non-negative integer from a JSON integer, a decimal (truncated toward zero) or an integer string.
 
     Booleans, other text, '' and missing values give null, as do negatives; 0 stays.
     """
     n = (
-        F.when(is_integer(v), F.try_variant_get(v, "$", "bigint"))
-        .when(is_number(v), F.try_variant_get(v, "$", "double").try_cast("bigint"))
-        .when(is_string(v), F.try_variant_get(v, "$", "string").try_cast("bigint"))
+        F.when(is_integer(v, t), F.try_variant_get(v, "$", "bigint"))
+        .when(is_number(v, t), F.try_variant_get(v, "$", "double").try_cast("bigint"))
+        .when(is_string(v, t), F.try_variant_get(v, "$", "string").try_cast("bigint"))
     )
     return F.when(n >= 0, n.try_cast("int"))
 
 
-def numeric_key(v: Column) -> Column:
+def numeric_key(v: Column, t: Column | None = None) -> Column:
     """The value as an exact number for equality across JSON number types; null for non-numbers."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,9)"))
+    return F.when(is_number(v, t), F.try_variant_get(v, "$", "decimal(38,9)"))

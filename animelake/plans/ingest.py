@@ -126,24 +126,30 @@ _ANL_PROFILE = ["season", "start_year", "studio", "title_english"]
 
 
 def _raw(records: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Each field as a VARIANT ``v_<name>`` and its JSON type name ``t_<name>`` (computed once)."""
     item = F.col("item")
-    return records.select("page", "pos", *[J.field(item, p).alias(f"v_{c}") for c, p in paths.items()])
+    fields = records.select("page", "pos", *[J.field(item, p).alias(f"v_{c}") for c, p in paths.items()])
+    return fields.select("*", *[J.vtype(F.col(f"v_{c}")).alias(f"t_{c}") for c in paths])
 
 
 def _v(c: str) -> Column:
     return F.col(f"v_{c}")
 
 
+def _tc(c: str) -> Column:
+    return F.col(f"t_{c}")
+
+
 def _anl_flat_columns() -> list[Column]:
     out: dict[str, Column] = {}
-    out["id"] = J.as_int(_v("id"), "bigint")
+    out["id"] = J.as_int(_v("id"), "bigint", t=_tc("id"))
     for c in _ANL_STRINGS:
-        out[c] = J.as_string(_v(c))
+        out[c] = J.as_string(_v(c), t=_tc(c))
     for c in _ANL_COUNTS:
-        out[c] = J.as_int(_v(c), "int")
-    out["isAdult"] = J.as_boolean(_v("isAdult"))
-    out["score"] = J.as_double(_v("score"))
-    out["meanScore"] = J.as_double(_v("meanScore"))
+        out[c] = J.as_int(_v(c), "int", t=_tc(c))
+    out["isAdult"] = J.as_boolean(_v("isAdult"), t=_tc("isAdult"))
+    out["score"] = J.as_double(_v("score"), t=_tc("score"))
+    out["meanScore"] = J.as_double(_v("meanScore"), t=_tc("meanScore"))
     genres = F.try_variant_get(_v("genres"), "$", "array<string>")
     out["genres"] = F.coalesce(F.array_join(genres, ", "), F.lit(""))
     names = F.transform(F.try_variant_get(_v("tags"), "$", "array<variant>"), lambda t: F.try_variant_get(t, "$.name", "string"))
@@ -152,45 +158,45 @@ def _anl_flat_columns() -> list[Column]:
 
 
 def _anl_valid() -> Column:
-    def score_ok(v: Column) -> Column:
-        return J.is_missing(v) | J.numeric_value(v).between(0, 100)
+    def score_ok(c: str) -> Column:
+        return J.is_missing(_v(c)) | J.numeric_value(_v(c), t=_tc(c)).between(0, 100)
 
     return (
-        J.is_integer(_v("id"))
-        & (J.as_int(_v("id"), "bigint") > 0)
-        & J.present_nonempty(_v("title_romaji"))
-        & J.present_nonempty(_v("title_english"))
-        & J.present_nonempty(_v("title_native"))
-        & J.present_nonempty(_v("url"))
-        & J.is_string(_v("url"))
-        & J.as_string(_v("url")).startswith(ANL_URL_PREFIX)
-        & score_ok(_v("score"))
-        & score_ok(_v("meanScore"))
+        J.is_integer(_v("id"), t=_tc("id"))
+        & (J.as_int(_v("id"), "bigint", t=_tc("id")) > 0)
+        & J.present_nonempty(_v("title_romaji"), t=_tc("title_romaji"))
+        & J.present_nonempty(_v("title_english"), t=_tc("title_english"))
+        & J.present_nonempty(_v("title_native"), t=_tc("title_native"))
+        & J.present_nonempty(_v("url"), t=_tc("url"))
+        & J.is_string(_v("url"), t=_tc("url"))
+        & J.as_string(_v("url"), t=_tc("url")).startswith(ANL_URL_PREFIX)
+        & score_ok("score")
+        & score_ok("meanScore")
     )
 
 
 def _anl_clean_columns() -> list[Column]:
     out: dict[str, Column] = {c: F.col(c) for c in ANL_COLUMNS}
     for c in ("score", "meanScore"):
-        out[c] = F.bround(J.numeric_value(_v(c)) / 10, 2)
+        out[c] = F.bround(J.numeric_value(_v(c), t=_tc(c)) / 10, 2)
     for c in _ANL_COUNTS:
-        out[c] = J.repaired_count(_v(c))
+        out[c] = J.repaired_count(_v(c), t=_tc(c))
     for c in _ANL_CATEGORIES:
         out[c] = normalize_category(F.col(c))
     out["studio"] = blank_to_null(F.col("studio"))
     out["genres"] = normalize_list(F.col("genres"))
     out["tags"] = normalize_list(F.col("tags"))
-    flag = _v("isAdult")
+    flag, ft = _v("isAdult"), _tc("isAdult")
     out["isAdult"] = (
-        F.when(J.is_boolean(flag), J.as_boolean(flag))
-        .when(J.is_string(flag), F.lower(J.as_string(flag)) == F.lit("true"))
-        .when(J.is_json_null(flag) | J.is_number(flag), F.lit(False))
+        F.when(J.is_boolean(flag, ft), J.as_boolean(flag, t=ft))
+        .when(J.is_string(flag, ft), F.lower(J.as_string(flag, t=ft)) == F.lit("true"))
+        .when(J.is_json_null(flag) | J.is_number(flag, ft), F.lit(False))
     )
     return [out[c].alias(f"c_{c}") for c in ANL_COLUMNS]
 
 
-def _missing(v: Column) -> Column:
-    return J.is_missing(v) | J.is_empty_string(v)
+def _missing(c: str) -> Column:
+    return J.is_missing(_v(c)) | J.is_empty_string(_v(c), t=_tc(c))
 
 
 def anl_judged_records(responses: DataFrame) -> DataFrame:
@@ -202,9 +208,10 @@ def anl_judged_records(responses: DataFrame) -> DataFrame:
         "pos",
         *_anl_flat_columns(),
         *[F.col(f"v_{c}") for c in _ANL_PATHS],
+        *[F.col(f"t_{c}") for c in _ANL_PATHS],
         _anl_valid().alias("valid"),
-        J.numeric_key(_v("id")).alias("id_key"),
-        *[_missing(_v(c)).alias(f"m_{c}") for c in _ANL_PROFILE],
+        J.numeric_key(_v("id"), t=_tc("id")).alias("id_key"),
+        *[_missing(c).alias(f"m_{c}") for c in _ANL_PROFILE],
     ).select(
         "page", "pos", *ANL_COLUMNS, *_anl_clean_columns(), *[f"m_{c}" for c in _ANL_PROFILE], "valid", "id_key"
     )
@@ -234,13 +241,13 @@ _MAL_INTS = ["episodes", "year", "scored_by", "rank", "popularity", "members", "
 
 def _mal_flat_columns() -> list[Column]:
     out: dict[str, Column] = {}
-    out["mal_id"] = J.as_int(_v("mal_id"), "bigint")
+    out["mal_id"] = J.as_int(_v("mal_id"), "bigint", t=_tc("mal_id"))
     for c in _MAL_STRINGS:
-        out[c] = J.as_string(_v(c))
+        out[c] = J.as_string(_v(c), t=_tc(c))
     for c in _MAL_INTS:
-        out[c] = J.as_int(_v(c), "int")
-    out["approved"] = J.as_boolean(_v("approved"))
-    out["score"] = J.as_double(_v("score"))
+        out[c] = J.as_int(_v(c), "int", t=_tc(c))
+    out["approved"] = J.as_boolean(_v("approved"), t=_tc("approved"))
+    out["score"] = J.as_double(_v("score"), t=_tc("score"))
     for c in _MAL_LISTS:
         names = F.transform(F.try_variant_get(_v(c), "$", "array<variant>"), lambda t: F.try_variant_get(t, "$.name", "string"))
         out[c] = join_names(names)
@@ -251,27 +258,27 @@ def _mal_valid() -> Column:
     required = ["mal_id", "title", "type", "episodes", "status", "score", "members", "url"]
     cond = F.lit(True)
     for c in required:
-        cond = cond & J.present_nonempty(_v(c))
+        cond = cond & J.present_nonempty(_v(c), t=_tc(c))
     return (
         cond
-        & J.is_integer(_v("mal_id"))
-        & (J.as_int(_v("mal_id"), "bigint") > 0)
-        & J.is_string(_v("title"))
-        & (py_strip(J.as_string(_v("title"))) != "")
-        & J.is_string(_v("type"))
-        & J.is_integer(_v("episodes"))
-        & J.numeric_value(_v("score")).between(0, 10)
-        & J.is_integer(_v("members"))
-        & (J.as_int(_v("members"), "bigint") >= 0)
-        & J.is_string(_v("url"))
-        & J.as_string(_v("url")).startswith(MAL_URL_PREFIX)
+        & J.is_integer(_v("mal_id"), t=_tc("mal_id"))
+        & (J.as_int(_v("mal_id"), "bigint", t=_tc("mal_id")) > 0)
+        & J.is_string(_v("title"), t=_tc("title"))
+        & (py_strip(J.as_string(_v("title"), t=_tc("title"))) != "")
+        & J.is_string(_v("type"), t=_tc("type"))
+        & J.is_integer(_v("episodes"), t=_tc("episodes"))
+        & J.numeric_value(_v("score"), t=_tc("score")).between(0, 10)
+        & J.is_integer(_v("members"), t=_tc("members"))
+        & (J.as_int(_v("members"), "bigint", t=_tc("members")) >= 0)
+        & J.is_string(_v("url"), t=_tc("url"))
+        & J.as_string(_v("url"), t=_tc("url")).startswith(MAL_URL_PREFIX)
     )
 
 
 def _mal_clean_columns() -> list[Column]:
     out: dict[str, Column] = {c: F.col(c) for c in MAL_COLUMNS}
-    out["score"] = J.numeric_value(_v("score"))
-    out["year"] = F.when(J.is_integer(_v("year")) & (J.as_int(_v("year"), "bigint") > 0), F.col("year"))
+    out["score"] = J.numeric_value(_v("score"), t=_tc("score"))
+    out["year"] = F.when(J.is_integer(_v("year"), t=_tc("year")) & (J.as_int(_v("year"), "bigint", t=_tc("year")) > 0), F.col("year"))
     season = F.col("season")
     out["season"] = F.when(F.lower(py_strip(season)).isin(*MAL_SEASONS), season)
     return [out[c].alias(f"c_{c}") for c in MAL_COLUMNS]
@@ -285,8 +292,9 @@ def mal_judged_records(responses: DataFrame) -> DataFrame:
         "pos",
         *_mal_flat_columns(),
         *[F.col(f"v_{c}") for c in _MAL_PATHS],
+        *[F.col(f"t_{c}") for c in _MAL_PATHS],
         _mal_valid().alias("valid"),
-        J.numeric_key(_v("mal_id")).alias("id_key"),
+        J.numeric_key(_v("mal_id"), t=_tc("mal_id")).alias("id_key"),
     ).select("page", "pos", *MAL_COLUMNS, *_mal_clean_columns(), "valid", "id_key")
 
 

@@ -61,7 +61,7 @@ def test_latest_landed_attempt_wins_and_failures_are_ignored(spark):
         (1, 1, 0, 200, anl_body([anl_item(1)])),
         (2, 1, 5, 200, anl_body([anl_item(2)])),
         (3, 1, 9, 500, None),
-        (4, 1, 10, 200, '{"data": {"Page": {"media": [ {"id": 3'),  # cut short
+        (4, 1, 10, 200, '{"data": {"Page": {"media": [ {"id": 3'),  # made up for the test: a body cut short
         (5, 2, 0, 200, anl_body([anl_item(7), anl_item(8)])),
         (5, 2, 0, 200, anl_body([anl_item(7), anl_item(8)])),  # delivered twice
     ]
