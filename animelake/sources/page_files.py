@@ -9,6 +9,7 @@ or a retried task rewrites the same names with the same content.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,8 +35,13 @@ def _writer(folder: str, prefix: str):
             sizes = []
             for page, text in zip(batch["page"], batch["text"]):
                 data = text.encode("utf-8")
-                with filesystem.open_output_stream(f"{base}/{prefix}{int(page)}.json") as out:
+                final = f"{base}/{prefix}{int(page)}.json"
+                # Written under a hidden name first, so readers never see a partly written file
+                # and a retried or speculative task replaces the file whole.
+                staging = f"{base}/_{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(staging) as out:
                     out.write(data)
+                filesystem.move(staging, final)
                 sizes.append(len(data))
             yield pd.DataFrame({"page": batch["page"].astype("int32"), "bytes": pd.Series(sizes, dtype="int64")})
 
@@ -60,7 +66,7 @@ def read_page_files(spark: SparkSession, folder: str, prefix: str, schema: Struc
     files = spark.read.option("wholetext", "true").text(f"{folder.rstrip('/')}/{prefix}*.json").select(
         "value", F.col("_metadata.file_name").alias("file_name")
     )
-    page = F.regexp_extract("file_name", f"^{prefix}([0-9]+)\\.json$", 1).cast("int")
+    page = F.regexp_extract("file_name", f"^\\Q{prefix}\\E([0-9]+)\\.json$", 1).cast("int")
     arr = F.from_json("value", ArrayType(schema, containsNull=True))
     exploded = files.select(page.alias("page"), F.posexplode(arr).alias("pos", "rec"))
     return exploded.select("page", "pos", *[F.col("rec")[f.name].alias(f.name) for f in schema.fields]).orderBy("page", "pos")
