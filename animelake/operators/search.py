@@ -1,7 +1,8 @@
 """Literal, case-insensitive substring search of many queries over a large table.
 
-Each title is indexed by its 1-, 2- and 3-character substrings ("grams").  A query of up to three characters is itself a gram, so its
-matches are exactly the index rows of that gram.  A longer query probes the
+Each title is indexed by its 1-, 2- and 3-character substrings ("grams").
+A query of up to three characters is itself a gram, so its matches are
+exactly the index rows of that gram.  A longer query probes the
 index with its rarest trigram and each candidate is verified with a literal
 ``contains``.  Everything is an equi-join on the gram, so no query is
 compared with every title.
