@@ -17,9 +17,16 @@ def split_literal(c: Column, sep: str) -> Column:
 
 def normalize_list(c: Column) -> Column:
     """Tidy a label list: split on ',', strip and title-case each entry, drop blanks,
-    de-duplicate, sort by code point and join with ', '.  Nothing left gives null."""
-    entries = F.transform(split_literal(c, ","), lambda e: title_case(py_strip(e)))
-    kept = F.array_sort(F.array_distinct(F.filter(entries, lambda e: e != F.lit(""))))
+    de-duplicate, sort by code point and join with ', '.  Nothing left gives null.
+
+    Title case only looks at whether the previous character is a cased letter,
+    and neither ',' nor white space is one, so title-casing the whole string
+    equals title-casing each stripped entry.  The whole string is therefore
+    title-cased once; entries are then split, trimmed by character set and
+    tidied with built-in array functions.
+    """
+    entries = F.transform(split_literal(title_case(c), ","), py_strip)
+    kept = F.array_sort(F.array_distinct(F.array_remove(entries, "")))
     return F.when(F.size(kept) > 0, F.array_join(kept, ", "))
 
 

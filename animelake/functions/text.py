@@ -11,15 +11,24 @@ PY_WHITESPACE = (
     "\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
-_STRIP_PATTERN = f"^[{PY_WHITESPACE}]+|[{PY_WHITESPACE}]+$"
+# The same characters as a plain string, for character-set trimming without a pattern.
+PY_WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# Runs of cased letters (upper, lower, title case) and runs of everything else.
-_CASED_RUNS = "[\\p{Lu}\\p{Ll}\\p{Lt}]+|[^\\p{Lu}\\p{Ll}\\p{Lt}]+"
+# Cased letters as Python counts them: the Unicode Uppercase, Lowercase and Titlecase properties.
+_CASED = "\\p{IsUppercase}\\p{IsLowercase}\\p{IsTitlecase}"
+# A cased letter right after a character that is neither cased nor a plain space.
+_UNMARKED_WORD_START = f"(?<=[^{_CASED} ])(?=[{_CASED}])"
+# Inserted before such letters and removed afterwards: U+FFFF, a noncharacter, then a space.
+_MARK = "\uffff"
 
 
 def py_strip(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included (Python ``str.strip``)."""
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(PY_WHITESPACE_CHARS))
 
 
 def space_trim(c: Column) -> Column:
@@ -38,21 +47,32 @@ def normalize_category(c: Column) -> Column:
 
 
 def capitalize(c: Column) -> Column:
-    """First character upper-cased and the rest lower-cased (Python ``str.capitalize``)."""
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    """First character in title case and the rest lower-cased (Python ``str.capitalize``).
+
+    The rest is cut from the lower-cased whole string, so context-dependent
+    mappings (a final sigma) see the first character too.
+    """
+    first = F.substring(c, 1, 1)
+    rest = F.substring(F.lower(c), F.length(F.lower(first)) + 1, 1 << 30)
+    return F.concat(F.initcap(first), rest)
 
 
 def title_case(c: Column) -> Column:
-    """Capitalise every run of cased letters and lower-case the rest of it (Python ``str.title``)."""
-    runs = F.regexp_extract_all(c, F.lit(f"({_CASED_RUNS})"), 1)
-    titled = F.transform(
-        runs,
-        lambda r: F.when(
-            F.regexp_like(r, F.lit("^[\\p{Lu}\\p{Ll}\\p{Lt}]")),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(titled, ""))
+    """Python ``str.title``: the first letter of every run of cased letters in title case, the rest lower.
+
+    ``initcap`` applies the same Unicode case mappings as Python but starts words
+    only after a plain space.  A marker and a space are therefore inserted before
+    every cased letter that follows some other non-cased character (``-``, a
+    digit, a tab...), ``initcap`` runs once, and the markers are removed.  Text
+    that already holds the marker is cut into cased and non-cased runs instead,
+    and each run is capitalised on its own.
+    """
+    mark = _MARK + " "
+    marked = F.regexp_replace(c, _UNMARKED_WORD_START, mark)
+    fast = F.replace(F.initcap(marked), F.lit(mark), F.lit(""))
+    runs = F.regexp_extract_all(c, F.lit(f"([{_CASED}]+|[^{_CASED}]+)"), 1)
+    by_runs = F.array_join(F.transform(runs, F.initcap), "")
+    return F.when(F.contains(c, F.lit(_MARK)), by_runs).otherwise(fast)
 
 
 def contains_literal(haystack: Column, needle: Column) -> Column:
