@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,11 +126,23 @@ _ANL_CATEGORIES = ["format", "source", "country", "season", "status"]
 _ANL_PROFILE = ["season", "start_year", "studio", "title_english"]
 
 
+# The column expressions below name their inputs and do not depend on any DataFrame, so each
+# list is built once per process: building a few thousand expression nodes through the JVM
+# gateway costs more than planning them.
+
+
+@cache
+def _raw_columns(paths: tuple[tuple[str, str], ...]) -> tuple[list[Column], list[Column]]:
+    item = F.col("item")
+    fields = [J.field(item, p).alias(f"v_{c}") for c, p in paths]
+    types = [J.vtype(F.col(f"v_{c}")).alias(f"t_{c}") for c, _ in paths]
+    return fields, types
+
+
 def _raw(records: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Each field as a VARIANT ``v_<name>`` and its JSON type name ``t_<name>`` (computed once)."""
-    item = F.col("item")
-    fields = records.select("page", "pos", *[J.field(item, p).alias(f"v_{c}") for c, p in paths.items()])
-    return fields.select("*", *[J.vtype(F.col(f"v_{c}")).alias(f"t_{c}") for c in paths])
+    fields, types = _raw_columns(tuple(paths.items()))
+    return records.select("page", "pos", *fields).select("*", *types)
 
 
 def _v(c: str) -> Column:
@@ -140,6 +153,7 @@ def _tc(c: str) -> Column:
     return F.col(f"t_{c}")
 
 
+@cache
 def _anl_flat_columns() -> list[Column]:
     out: dict[str, Column] = {}
     out["id"] = J.as_int(_v("id"), "bigint", t=_tc("id"))
@@ -157,6 +171,7 @@ def _anl_flat_columns() -> list[Column]:
     return [out[c].alias(c) for c in ANL_COLUMNS]
 
 
+@cache
 def _anl_valid() -> Column:
     def score_ok(c: str) -> Column:
         return J.is_missing(_v(c)) | J.numeric_value(_v(c), t=_tc(c)).between(0, 100)
@@ -175,6 +190,7 @@ def _anl_valid() -> Column:
     )
 
 
+@cache
 def _anl_clean_columns() -> list[Column]:
     out: dict[str, Column] = {c: F.col(c) for c in ANL_COLUMNS}
     for c in ("score", "meanScore"):
@@ -199,6 +215,11 @@ def _missing(c: str) -> Column:
     return J.is_missing(_v(c)) | J.is_empty_string(_v(c), t=_tc(c))
 
 
+@cache
+def _anl_missing_columns() -> list[Column]:
+    return [_missing(c).alias(f"m_{c}") for c in _ANL_PROFILE]
+
+
 def anl_judged_records(responses: DataFrame) -> DataFrame:
     """Every anl record before labelling: page, pos, the 22 flat fields, ``c_*`` cleaned fields,
     ``m_*`` missing flags, ``valid`` and the numeric ``id_key`` used for de-duplication."""
@@ -211,7 +232,7 @@ def anl_judged_records(responses: DataFrame) -> DataFrame:
         *[F.col(f"t_{c}") for c in _ANL_PATHS],
         _anl_valid().alias("valid"),
         J.numeric_key(_v("id"), t=_tc("id")).alias("id_key"),
-        *[_missing(c).alias(f"m_{c}") for c in _ANL_PROFILE],
+        *_anl_missing_columns(),
     ).select(
         "page", "pos", *ANL_COLUMNS, *_anl_clean_columns(), *[f"m_{c}" for c in _ANL_PROFILE], "valid", "id_key"
     )
@@ -239,6 +260,7 @@ _MAL_STRINGS = ["title", "type", "season", "status", "url"]
 _MAL_INTS = ["episodes", "year", "scored_by", "rank", "popularity", "members", "favorites"]
 
 
+@cache
 def _mal_flat_columns() -> list[Column]:
     out: dict[str, Column] = {}
     out["mal_id"] = J.as_int(_v("mal_id"), "bigint", t=_tc("mal_id"))
@@ -254,6 +276,7 @@ def _mal_flat_columns() -> list[Column]:
     return [out[c].alias(c) for c in MAL_COLUMNS]
 
 
+@cache
 def _mal_valid() -> Column:
     required = ["mal_id", "title", "type", "episodes", "status", "score", "members", "url"]
     cond = F.lit(True)
@@ -275,6 +298,7 @@ def _mal_valid() -> Column:
     )
 
 
+@cache
 def _mal_clean_columns() -> list[Column]:
     out: dict[str, Column] = {c: F.col(c) for c in MAL_COLUMNS}
     out["score"] = J.numeric_value(_v("score"), t=_tc("score"))

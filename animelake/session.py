@@ -16,7 +16,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "animelake", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    Parsing and judging response bodies costs far more per byte than the
+    reports do, so small shuffles are coalesced into partitions of at least
+    256 KB rather than 1 MB, which keeps every core busy on small inputs;
+    large shuffles are still cut at the 64 MB advisory size.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +31,7 @@ def build_session(app_name: str = "animelake", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
