@@ -38,9 +38,10 @@ def gram_index(titles: DataFrame, key: str, text: str) -> DataFrame:
     occurrence, so consumers count frequencies by occurrence and de-duplicate
     matches.
     """
-    t = F.lower(F.col(text))
-    pos = titles.where(F.col(text).isNotNull()).select(
-        F.col(key), t.alias("__t"), F.explode(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1)))).alias("__i")
+    # Lower-cased once per title in its own projection, so the text is not lowered again per position.
+    low = titles.where(F.col(text).isNotNull()).select(F.col(key), F.lower(F.col(text)).alias("__t"))
+    pos = low.select(
+        F.col(key), "__t", F.explode(F.sequence(F.lit(1), F.greatest(F.length("__t"), F.lit(1)))).alias("__i")
     )
     cut = [
         F.when(F.length("__t") - F.col("__i") + 1 >= n, F.substring(F.col("__t"), F.col("__i"), n))
