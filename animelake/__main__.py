@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     df = JOBS[args.job](spark, args.folder)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", "true").csv(args.out)
         elif args.format == "json":

@@ -3,7 +3,8 @@
 A report batch reads its catalog once with the declared schema (the columns
 the reports need are persisted with spill to disk), computes every report
 and writes each to its own header-CSV folder in the order the report
-states, replacing earlier output.  End-to-end runs chain ingest, load and
+states, as a new version that replaces earlier output for readers (see
+:mod:`animelake.sources.published`; nothing earlier is deleted).  End-to-end runs chain ingest, load and
 reports through written tables, so each stage's output is durable and a
 rerun repeats nothing that finished.
 """
@@ -17,7 +18,8 @@ from animelake.plans.anl_reports import ANL_REPORTS, genre_advanced_stats
 from animelake.plans.ingest import _input_digest, anl_ingest, mal_ingest
 from animelake.plans.loads import load_catalog, zeros_to_null
 from animelake.plans.mal_reports import MAL_REPORTS
-from animelake.session import fresh_dir, is_complete, stable_dir
+from animelake.session import fresh_dir, stable_dir
+from animelake.sources.published import latest_or_publish, publish
 from animelake.sources.tables import read_table
 
 REPORT_CSV = {"header": "true", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -27,9 +29,10 @@ _MAL_REPORT_COLUMNS = ["studios", "favorites", "demographics", "status", "score"
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with the report as header CSV, rows in the report's order; return rows written."""
-    report.write.mode("overwrite").options(**REPORT_CSV).csv(path)
-    return spark.read.options(**REPORT_CSV).csv(path).count()
+    """Publish the report as header CSV, rows in the report's order, as the latest version of
+    ``path``; return rows written."""
+    written = publish(path, lambda p: report.write.mode("errorifexists").options(**REPORT_CSV).csv(p))
+    return spark.read.options(**REPORT_CSV).csv(written).count()
 
 
 def run_report_batch(spark: SparkSession, catalog: DataFrame, reports: dict, columns: list[str], out_dir: str) -> DataFrame:
@@ -60,9 +63,8 @@ def mal_report_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_once(spark: SparkSession, catalog: DataFrame, clean: DataFrame, key: str, path: str) -> DataFrame:
-    if not is_complete(spark, path):
-        load_catalog(catalog, clean, key).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    done = latest_or_publish(spark, path, lambda p: load_catalog(catalog, clean, key).write.mode("errorifexists").parquet(p))
+    return spark.read.parquet(done)
 
 
 def responses_to_genre_stats(spark: SparkSession, responses_path: str, catalog: DataFrame, out_dir: str) -> DataFrame:

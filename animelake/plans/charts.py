@@ -19,6 +19,7 @@ from animelake.operators.labels import explode_labels
 from animelake.operators.ranking import top_k
 from animelake.schemas import CHART_SEASONS
 from animelake.session import fresh_dir
+from animelake.sources.published import publish
 from animelake.sources.tables import read_table
 
 
@@ -113,16 +114,16 @@ def chart_datasets(base: DataFrame, c: ChartColumns, prefix: str) -> dict[str, D
 def write_chart_batch(spark: SparkSession, catalog: DataFrame, c: ChartColumns, prefix: str, out_dir: str) -> DataFrame:
     """Build the five chart datasets and save each as a Parquet table under ``out_dir``.
 
+    Each table is published as the latest version of ``<out_dir>/<name>``.
+
     The base is written once and re-read, so the catalog is scanned once.
     Returns one row per dataset with the number of rows saved.
     """
-    base_path = f"{out_dir}/_base"
-    chart_base(catalog, c).write.mode("overwrite").parquet(base_path)
+    base_path = publish(f"{out_dir}/_base", lambda p: chart_base(catalog, c).write.mode("errorifexists").parquet(p))
     base = spark.read.parquet(base_path)
     counts = []
     for name, df in chart_datasets(base, c, prefix).items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = publish(f"{out_dir}/{name}", lambda p, df=df: df.write.mode("errorifexists").parquet(p))
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "chart string, row_count bigint")
 

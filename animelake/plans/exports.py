@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from animelake.schemas import ANL_SCHEMA, MAL_SCHEMA
 from animelake.session import fresh_dir
+from animelake.sources.published import publish
 from animelake.sources.records import read_catalog_csv, read_json_records, write_catalog_csv, write_json_records
 from animelake.sources.tables import read_table
 from animelake.sources.warehouse import register_external_table, split_bare_safe, write_warehouse_tsv
@@ -14,18 +15,19 @@ from animelake.sources.warehouse import register_external_table, split_bare_safe
 def export_bare_warehouse(spark: SparkSession, catalog: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Write the bare (unquoted) warehouse folder, quarantine rows it cannot hold, declare and read the table.
 
-    Rows whose text holds a tab or line break go to ``<out_dir>/quarantine`` as JSON records.
+    Rows whose text holds a tab or line break go to a version of ``<out_dir>/quarantine`` as JSON
+    records.  The table is pointed at the newly published data version.
     """
     safe, refused = split_bare_safe(catalog)
-    write_warehouse_tsv(safe, f"{out_dir}/data", quoted=False)
-    write_json_records(refused, f"{out_dir}/quarantine")
-    return register_external_table(spark, table, catalog.schema, f"{out_dir}/data", quoted=False)
+    data = write_warehouse_tsv(safe, f"{out_dir}/data", quoted=False)
+    publish(f"{out_dir}/quarantine", lambda p: write_json_records(refused, p))
+    return register_external_table(spark, table, catalog.schema, data, quoted=False)
 
 
 def export_quoted_warehouse(spark: SparkSession, catalog: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Write the fully quoted warehouse folder, declare a table over it and read it."""
-    write_warehouse_tsv(catalog, f"{out_dir}/data", quoted=True)
-    return register_external_table(spark, table, catalog.schema, f"{out_dir}/data", quoted=True)
+    data = write_warehouse_tsv(catalog, f"{out_dir}/data", quoted=True)
+    return register_external_table(spark, table, catalog.schema, data, quoted=True)
 
 
 def anl_warehouse_export_job(spark: SparkSession, folder: str) -> DataFrame:

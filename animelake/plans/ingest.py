@@ -42,8 +42,9 @@ from animelake.schemas import (
     MAL_SEASONS,
     MAL_URL_PREFIX,
 )
-from animelake.session import fresh_dir, is_complete, shared_root, stable_dir
+from animelake.session import fresh_dir, shared_root, stable_dir
 from animelake.sources.page_files import read_page_files, write_page_files
+from animelake.sources.published import latest_or_publish
 from animelake.sources.records import write_catalog_csv, write_json_records
 from animelake.sources.tables import read_table
 
@@ -434,12 +435,6 @@ def _input_digest(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
 
 
-def _once(spark: SparkSession, path: str, write) -> None:
-    """Run ``write(path)`` unless an earlier run already completed it (resume without duplicate output)."""
-    if not is_complete(spark, path):
-        write(path)
-
-
 def run_ingest(
     spark: SparkSession,
     responses: DataFrame,
@@ -454,23 +449,27 @@ def run_ingest(
     Writes, each once and resumably: the judged records (Parquet, so the
     bodies are parsed once), the labelled records, cleaned records as Parquet and as JSON with
     nulls kept, optionally as header CSV, the cleaning summary and optionally
-    the missing-value profile.  A rerun or a resumed run skips finished
-    outputs and overwrites unfinished ones, so nothing is written twice.
+    the missing-value profile.  Each output is a published version of its
+    folder (see :mod:`animelake.sources.published`): a rerun or a resumed run
+    reuses every finished output and writes unfinished ones afresh beside any
+    abandoned attempt, so nothing is written twice and nothing is deleted.
     """
-    judged_path = f"{out_dir}/judged"
-    _once(spark, judged_path, lambda p: judge_fn(responses).write.mode("overwrite").parquet(p))
-    lab_path = f"{out_dir}/labelled"
-    _once(spark, lab_path, lambda p: label_records(spark.read.parquet(judged_path)).write.mode("overwrite").parquet(p))
-    labelled = spark.read.parquet(lab_path)
+
+    def step(name: str, write) -> str:
+        return latest_or_publish(spark, f"{out_dir}/{name}", write)
+
+    judged = step("judged", lambda p: judge_fn(responses).write.mode("errorifexists").parquet(p))
+    lab = step("labelled", lambda p: label_records(spark.read.parquet(judged)).write.mode("errorifexists").parquet(p))
+    labelled = spark.read.parquet(lab)
     clean = clean_records(labelled, columns)
-    _once(spark, f"{out_dir}/clean", lambda p: clean.write.mode("overwrite").parquet(p))
-    _once(spark, f"{out_dir}/clean_json", lambda p: write_json_records(clean, p))
+    clean_path = step("clean", lambda p: clean.write.mode("errorifexists").parquet(p))
+    step("clean_json", lambda p: write_json_records(clean, p))
     if with_csv:
-        _once(spark, f"{out_dir}/clean_csv", lambda p: write_catalog_csv(clean, p))
-    _once(spark, f"{out_dir}/summary", lambda p: cleaning_summary(labelled).coalesce(1).write.mode("overwrite").json(p))
+        step("clean_csv", lambda p: write_catalog_csv(clean, p))
+    step("summary", lambda p: cleaning_summary(labelled).coalesce(1).write.mode("errorifexists").json(p))
     if with_profile:
-        _once(spark, f"{out_dir}/missing_profile", lambda p: missing_profile(labelled).coalesce(1).write.mode("overwrite").json(p))
-    return spark.read.parquet(f"{out_dir}/clean")
+        step("missing_profile", lambda p: missing_profile(labelled).coalesce(1).write.mode("errorifexists").json(p))
+    return spark.read.parquet(clean_path)
 
 
 def _responses(spark: SparkSession, folder: str, name: str) -> DataFrame:

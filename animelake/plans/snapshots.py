@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from animelake.schemas import CATALOG_TABLE_NAME, SNAPSHOT_LOG_SCHEMA
 from animelake.session import fresh_dir, path_exists
+from animelake.sources.published import publish
 from animelake.sources.tables import read_table
 
 
@@ -80,9 +81,12 @@ def snapshot_history(log: DataFrame) -> DataFrame:
 def restore_snapshot(
     spark: SparkSession, root: str, name: str, target: str, log_dir: str, base_log: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the rows of the table folder ``target`` with those of snapshot ``name`` and log the restore.
+    """Bring the table kept as versions under ``target`` back to snapshot ``name`` and log the restore.
 
-    An unknown snapshot raises an error before anything is written or logged.
+    The snapshot's rows are published as the newest version of ``target``
+    (see :mod:`animelake.sources.published`), so readers of the table see the
+    restored rows while no earlier version is deleted.  An unknown snapshot
+    raises an error before anything is written or logged.
     """
     source = f"{root.rstrip('/')}/{name}"
     if not path_exists(spark, source):
@@ -94,11 +98,11 @@ def restore_snapshot(
         .select("table_name", "created_at")
         .first()
     )
-    spark.read.parquet(source).write.mode("overwrite").parquet(target)
+    restored = publish(target, lambda p: spark.read.parquet(source).write.mode("errorifexists").parquet(p))
     table_name = entry.table_name if entry else CATALOG_TABLE_NAME
     created_at = entry.created_at if entry else None
     _append_log(spark, log_dir, name, table_name, created_at, "restored")
-    return spark.read.parquet(target)
+    return spark.read.parquet(restored)
 
 
 def catalog_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:

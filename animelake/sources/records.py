@@ -25,7 +25,7 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON Lines, one object per row, null fields kept."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
@@ -35,7 +35,7 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", "false").json(path)
 
 
-def write_catalog_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_catalog_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header CSV folder with null written as ``null``."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 

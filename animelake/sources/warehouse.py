@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from animelake.sources.published import publish
+
 _COMMON = {
     "sep": "\t",
     "header": "false",
@@ -39,9 +41,11 @@ def split_bare_safe(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(~bad), df.where(bad)
 
 
-def write_warehouse_tsv(df: DataFrame, path: str, quoted: bool) -> None:
-    """Replace ``path`` with a headerless TSV folder in the chosen dialect."""
-    df.write.mode("overwrite").options(**(QUOTED_WRITE if quoted else BARE)).csv(path)
+def write_warehouse_tsv(df: DataFrame, path: str, quoted: bool) -> str:
+    """Publish a headerless TSV folder in the chosen dialect as the latest version of ``path``;
+    return the version's folder.  Earlier versions stay until their owner removes them."""
+    options = QUOTED_WRITE if quoted else BARE
+    return publish(path, lambda p: df.write.mode("errorifexists").options(**options).csv(p))
 
 
 def read_warehouse_tsv(spark: SparkSession, path: str, schema: StructType, quoted: bool) -> DataFrame:

@@ -12,6 +12,7 @@ from animelake.plans import loads as L
 from animelake.plans import snapshots as S
 from animelake.plans.anl_reports import ANL_REPORTS
 from animelake.plans.ingest import ANL_COLUMNS, anl_clean_records_job, mal_clean_records_job
+from animelake.sources.published import completed_versions, latest_version, new_version
 from tests.sqlcheck import assert_same, rows_of
 
 CASES = [
@@ -34,7 +35,7 @@ def test_exchange_matches_sql(spark, request, which, job, sql):
 def test_quarantine_holds_rows_with_tabs_and_breaks(spark, odd, scratch_dir):
     catalog = spark.read.parquet(f"{odd}/anl_catalog.parquet")
     back = X.export_bare_warehouse(spark, catalog, scratch_dir, "anl_warehouse_case")
-    quarantined = spark.read.json(f"{scratch_dir}/quarantine")
+    quarantined = spark.read.json(latest_version(spark, f"{scratch_dir}/quarantine"))
     assert back.count() + quarantined.count() == catalog.count()
 
 
@@ -74,12 +75,15 @@ def test_snapshot_refuses_existing_name_and_restore_logs(spark, sf001, scratch_d
     with pytest.raises(FileExistsError):
         S.snapshot_table(spark, catalog, scratch_dir, log_dir, at)
     target = f"{scratch_dir}/target"
-    catalog.limit(5).write.parquet(target)
+    before = new_version(target)
+    catalog.limit(5).write.parquet(before)
     with pytest.raises(FileNotFoundError):
         S.restore_snapshot(spark, scratch_dir, "snapshot_20000101_000000", target, log_dir)
-    assert spark.read.parquet(target).count() == 5
+    assert spark.read.parquet(latest_version(spark, target)).count() == 5
     restored = S.restore_snapshot(spark, scratch_dir, "snapshot_20300506_070809", target, log_dir)
     assert restored.count() == catalog.count()
+    assert spark.read.parquet(latest_version(spark, target)).count() == catalog.count()
+    assert completed_versions(spark, target)[0] == before and spark.read.parquet(before).count() == 5
     hist = S.snapshot_history(S.read_log(spark, log_dir)).collect()
     assert [(h.name, h.status, h.created_at.replace(tzinfo=None)) for h in hist] == [
         ("snapshot_20300506_070809", "restored", datetime(2030, 5, 6, 7, 8, 9))

@@ -35,9 +35,10 @@ def test_put_rows_blanks_omitted_fields_and_bulk_import_is_idempotent(spark, scr
     rows = spark.createDataFrame([(1, "a2", 1), (1, "a3", 2), (5, "e", 1)], "id bigint, title_romaji string, n int")
     out = {r.id: (r.title_romaji, r.studio) for r in put_rows(base, rows, "id", ["n"]).collect()}
     assert out == {1: ("a3", None), 5: ("e", None)}
-    write_catalog_csv(base.where("id = 1").withColumn("studio", F.lit('quote " and, comma')), scratch_dir)
-    once = bulk_import(spark, base, scratch_dir)
-    twice = bulk_import(spark, once, scratch_dir)
+    csv_dir = f"{scratch_dir}/catalog_csv"
+    write_catalog_csv(base.where("id = 1").withColumn("studio", F.lit('quote " and, comma')), csv_dir)
+    once = bulk_import(spark, base, csv_dir)
+    twice = bulk_import(spark, once, csv_dir)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.first().studio == 'quote " and, comma'
     assert union_batches(base, base).count() == 2
