@@ -5,10 +5,11 @@ A streaming aggregate keeps, per title id, the winning change: the greatest
 the same id loses to it, and a re-delivered copy changes nothing.
 
 Each micro-batch writes only the ids whose winner may have changed, to
-``log/batch=<id>`` (overwritten if the batch runs again, so a restart
-repeats nothing).  Every ``compact_every`` batches the log since the last
-compaction is applied to the previous table version and written as
-``table/v=<id>``.  The current table is the latest version with the later
+``log/batch=<id>``, one folder per attempt (see
+:mod:`animelake.streaming.versions`), so a replayed batch neither repeats nor
+loses a change and no file is written over.  Every ``compact_every`` batches
+the log since the last compaction is applied to the previous table version
+and written as ``table/batch=<id>``.  The current table is the latest version with the later
 log applied, using the same :func:`apply_changes` as the batch job, so a
 micro-batch costs in proportion to its changes, not to the table.
 """
@@ -21,27 +22,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from animelake.plans.catalog import apply_changes
 from animelake.schemas import ANL_COLUMNS, CHANGES_SCHEMA
-from animelake.session import path_exists
-from animelake.streaming.versions import completed_versions, version_path
+from animelake.streaming.versions import attempt_path, finished_batches
 
 _FIELDS = ANL_COLUMNS[1:]
 _LOG_COLUMNS = ["change_id", "id", "action", "changed_at", *_FIELDS]
 
 
 def _log_between(spark: SparkSession, log_dir: str, after: int, upto: int | None) -> DataFrame:
-    empty = spark.createDataFrame([], CHANGES_SCHEMA).select(*_LOG_COLUMNS)
-    if not path_exists(spark, log_dir):
-        return empty
-    log = spark.read.parquet(log_dir).where(F.col("batch") > after)
-    if upto is not None:
-        log = log.where(F.col("batch") <= upto)
-    return log.select(*_LOG_COLUMNS)
+    done = finished_batches(spark, log_dir)
+    paths = [p for b, p in sorted(done.items()) if b > after and (upto is None or b <= upto)]
+    if not paths:
+        return spark.createDataFrame([], CHANGES_SCHEMA).select(*_LOG_COLUMNS)
+    return spark.read.parquet(*paths).select(*_LOG_COLUMNS)
 
 
 def _table_as_of(spark: SparkSession, work_dir: str, base: DataFrame, upto: int | None) -> DataFrame:
-    versions = [v for v in completed_versions(spark, f"{work_dir}/table") if upto is None or v <= upto]
+    done = finished_batches(spark, f"{work_dir}/table")
+    versions = [v for v in sorted(done) if upto is None or v <= upto]
     if versions:
-        start, table = versions[-1], spark.read.parquet(version_path(f"{work_dir}/table", versions[-1]))
+        start, table = versions[-1], spark.read.parquet(done[versions[-1]])
     else:
         start, table = -1, base.select(*ANL_COLUMNS)
     return apply_changes(table, _log_between(spark, f"{work_dir}/log", start, upto))
@@ -67,11 +66,11 @@ def start_changes_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         logged = batch.select("id", "w.*").select(*_LOG_COLUMNS)
-        logged.write.mode("overwrite").parquet(f"{work_dir}/log/batch={batch_id}")
+        logged.write.mode("errorifexists").parquet(attempt_path(f"{work_dir}/log", batch_id))
         if (batch_id + 1) % compact_every == 0:
             table = _table_as_of(spark, work_dir, base_table, batch_id - 1)
             merged = apply_changes(table, logged)
-            merged.write.mode("overwrite").parquet(version_path(f"{work_dir}/table", batch_id))
+            merged.write.mode("errorifexists").parquet(attempt_path(f"{work_dir}/table", batch_id))
 
     writer = (
         winners.writeStream.outputMode("update")
@@ -89,6 +88,6 @@ def current_table(spark: SparkSession, work_dir: str, base_table: DataFrame) ->
 
 def compact(spark: SparkSession, work_dir: str, base_table: DataFrame, batch_id: int) -> str:
     """Write the table as of ``batch_id`` as a compacted version; returns its folder."""
-    path = version_path(f"{work_dir}/table", batch_id)
-    _table_as_of(spark, work_dir, base_table, batch_id).write.mode("overwrite").parquet(path)
+    path = attempt_path(f"{work_dir}/table", batch_id)
+    _table_as_of(spark, work_dir, base_table, batch_id).write.mode("errorifexists").parquet(path)
     return path

@@ -7,13 +7,19 @@ Plan:
   checkpoint, so a restart resumes where it stopped and a re-delivered or
   older attempt never replaces a newer one.
 * Each micro-batch receives the pages whose winner may have changed.  Their
-  records are flattened and judged, then written into the ``records`` table,
-  partitioned by page, overwriting only those pages (a marker row per page
-  makes a page that became empty overwrite its old records too).
-* The catalog is the first-valid-wins labelling of all records by arrival
-  order (page, pos), not by time of receipt.  It is written as a version
-  every ``compact_every`` batches and computed from the records on read, so
-  a micro-batch costs in proportion to the pages it changed.
+  records are flattened and judged, then written with the batch id into a
+  new folder of ``records`` for that batch (one folder per attempt, see
+  :mod:`animelake.streaming.versions`; nothing is written over).  A page's
+  current records are those of the latest batch that wrote the page; a
+  marker row per page makes a page that became empty replace its old records
+  too.
+* Every ``compact_every`` batches the current records are written once more
+  as ``records_compacted``, so a reader starts from the latest compaction and
+  reads only the batches after it.
+* The catalog is the first-valid-wins labelling of all current records by
+  arrival order (page, pos), not by time of receipt.  It is also written at
+  each compaction and is computed from the records on read, so a micro-batch
+  costs in proportion to the pages it changed.
 """
 
 from __future__ import annotations
@@ -35,8 +41,7 @@ from animelake.plans.ingest import (
     mal_judged_records,
 )
 from animelake.schemas import ANL_COLUMNS, MAL_COLUMNS, RESPONSES_SCHEMA
-from animelake.session import path_exists
-from animelake.streaming.versions import current_version, version_path
+from animelake.streaming.versions import attempt_path, current_version, finished_batches
 
 
 def _landed_attempts(responses: DataFrame, src: Source) -> DataFrame:
@@ -49,15 +54,31 @@ def _landed_attempts(responses: DataFrame, src: Source) -> DataFrame:
     return responses.where(landed).select("page", "fetched_at", "fetch_id", "body")
 
 
-def _catalog_of(spark: SparkSession, work_dir: str, columns: list[str]) -> DataFrame:
-    records = spark.read.parquet(f"{work_dir}/records").where(~F.col("marker")).drop("marker")
+def _current_records(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """Every page's rows (markers included) from the latest batch that wrote it; None before the first batch."""
+    compacted = finished_batches(spark, f"{work_dir}/records_compacted")
+    start = max(compacted) if compacted else -1
+    parts = [compacted[start]] if compacted else []
+    parts += [p for b, p in sorted(finished_batches(spark, f"{work_dir}/records").items()) if b > start]
+    if not parts:
+        return None
+    rows = spark.read.parquet(*parts)
+    latest = rows.groupBy("page").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["page", "batch"], "left_semi")
+
+
+def _catalog_of(spark: SparkSession, work_dir: str, columns: list[str]) -> DataFrame | None:
+    current = _current_records(spark, work_dir)
+    if current is None:
+        return None
+    records = current.where(~F.col("marker")).drop("marker", "batch")
     return clean_records(label_records(records), columns)
 
 
 def _apply_batch(
     spark: SparkSession, work_dir: str, judge: Callable[[DataFrame], DataFrame], columns: list[str], compact_every: int
 ) -> Callable[[DataFrame, int], None]:
-    records_dir = f"{work_dir}/records"
+    records_root = f"{work_dir}/records"
     catalog_root = f"{work_dir}/catalog"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -74,15 +95,12 @@ def _apply_batch(
             if f.name not in ("page", "marker"):
                 markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
         markers = markers.withColumn("marker", F.lit(True)).select(*judged.columns)
-        (
-            judged.unionByName(markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("page")
-            .parquet(records_dir)
-        )
+        rows = judged.unionByName(markers).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rows.write.mode("errorifexists").parquet(attempt_path(records_root, batch_id))
         if (batch_id + 1) % compact_every == 0:
-            _catalog_of(spark, work_dir, columns).write.mode("overwrite").parquet(version_path(catalog_root, batch_id))
+            current = _current_records(spark, work_dir)
+            current.write.mode("errorifexists").parquet(attempt_path(f"{work_dir}/records_compacted", batch_id))
+            _catalog_of(spark, work_dir, columns).write.mode("errorifexists").parquet(attempt_path(catalog_root, batch_id))
 
     return apply
 
@@ -123,8 +141,6 @@ def start_ingest_stream(
 
 def current_catalog(spark: SparkSession, work_dir: str, catalog: str) -> DataFrame | None:
     """The cleaned catalog as of the last completed micro-batch (None before the first)."""
-    if not path_exists(spark, f"{work_dir}/records"):
-        return None
     return _catalog_of(spark, work_dir, ANL_COLUMNS if catalog == "anl" else MAL_COLUMNS)
 
 

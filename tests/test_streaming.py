@@ -72,3 +72,28 @@ def test_changes_stream_ignores_late_and_repeated_changes(spark, scratch_dir):
     got = sorted(map(tuple, current_table(spark, work, base).collect()))
     assert got == sorted(map(tuple, apply_changes(base, changes(b1 + b2)).collect()))
     assert {r[0]: r[1] for r in got} == {1: "a2", 2: "b2", 3: "c"}
+
+
+def test_replayed_batch_changes_nothing_and_keeps_every_attempt(spark, scratch_dir):
+    import os
+
+    from animelake.plans.ingest import anl_judged_records
+    from animelake.streaming.ingest_stream import _apply_batch, compacted_catalog
+    from animelake.streaming.versions import finished_batches
+
+    work = f"{scratch_dir}/work"
+    apply = _apply_batch(spark, work, anl_judged_records, ANL_COLUMNS, compact_every=1)
+
+    def winners(rows):
+        df = spark.createDataFrame(rows, "page int, fetch_id bigint, fetched_at timestamp, body string")
+        return df.select("page", F.struct("fetch_id", "fetched_at", "body").alias("w"))
+
+    first = winners([(1, 1, T0, _body([1, 2])), (2, 2, T0, _body([2, 3]))])
+    apply(first, 0)
+    apply(first, 0)  # the same batch run again, as after a failure before its commit
+    assert sorted(r.id for r in current_catalog(spark, work, "anl").collect()) == [1, 2, 3]
+    apply(winners([(1, 3, T0 + timedelta(days=1), _body([4]))]), 1)
+    assert sorted(r.id for r in current_catalog(spark, work, "anl").collect()) == [2, 3, 4]
+    assert sorted(r.id for r in compacted_catalog(spark, work).collect()) == [2, 3, 4]
+    assert sorted(finished_batches(spark, f"{work}/records")) == [0, 1]
+    assert len(os.listdir(f"{work}/records/batch=0")) == 2
