@@ -8,6 +8,8 @@ The statements run on the database, set-based, not one per row.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +77,14 @@ def replace_by_key(
     batchsize: int = 1000,
     properties: dict | None = None,
 ) -> None:
-    """Load ``df`` (one row per key) into ``table``: each row replaces the row of its key or is added."""
-    staging = f"{table}_staging"
+    """Load ``df`` (one row per key) into ``table``: each row replaces the row of its key or is added.
+
+    The rows go first to a staging table with a name unique to this call (refused if it exists);
+    one transaction then replaces the keys and drops that staging table.
+    """
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     opts = {**(properties or {}), "batchsize": str(batchsize), "createTableColumnTypes": column_types}
-    df.write.mode("overwrite").options(**opts).jdbc(url, staging, properties=properties or {})
+    df.write.mode("errorifexists").options(**opts).jdbc(url, staging, properties=properties or {})
     cols = ", ".join(df.columns)
     _execute(
         spark,
