@@ -63,8 +63,12 @@ ANL_SOURCE = Source("anl", "$.data.Page.media", "$.data.Page.pageInfo.hasNextPag
 MAL_SOURCE = Source("mal", "$.data", "$.pagination.has_next_page", nonempty=True)
 
 
-def landed_pages(responses: DataFrame, src: Source) -> DataFrame:
-    """One row per page with a landed attempt: page, fetch_id, items (array of VARIANT), item_count, has_next."""
+def landed_pages(responses: DataFrame, src: Source, with_items: bool = True) -> DataFrame:
+    """One row per page with a landed attempt: page, fetch_id, items (array of VARIANT), item_count, has_next.
+
+    Without ``with_items`` the items are counted before the shuffle that picks each page's
+    winner and left out, so only a few numbers per attempt move (``items`` is then absent).
+    """
     parsed = spread(responses.where(F.col("http_status") == 200), "fetch_id").select(
         "page", "fetched_at", "fetch_id", F.from_json(F.col("body"), "variant").alias("doc")
     )
@@ -78,16 +82,14 @@ def landed_pages(responses: DataFrame, src: Source) -> DataFrame:
     ).where(F.col("items").isNotNull())
     if src.nonempty:
         attempts = attempts.where(F.size("items") > 0)
-    best = attempts.groupBy("page").agg(
-        F.max_by(F.struct("fetch_id", "items", "has_next"), F.struct("fetched_at", "fetch_id")).alias("w")
-    )
-    return best.select(
-        "page",
-        F.col("w.fetch_id").alias("fetch_id"),
-        F.col("w.items").alias("items"),
-        F.size("w.items").alias("item_count"),
-        F.col("w.has_next").alias("has_next"),
+    payload = F.struct("fetch_id", "items", "has_next") if with_items else F.struct(
+        "fetch_id", F.size("items").alias("item_count"), "has_next"
     )
+    best = attempts.groupBy("page").agg(F.max_by(payload, F.struct("fetched_at", "fetch_id")).alias("w"))
+    items = [F.col("w.items").alias("items"), F.size("w.items").alias("item_count")] if with_items else [
+        F.col("w.item_count").alias("item_count")
+    ]
+    return best.select("page", F.col("w.fetch_id").alias("fetch_id"), *items, F.col("w.has_next").alias("has_next"))
 
 
 def raw_records(landed: DataFrame) -> DataFrame:
@@ -387,7 +389,7 @@ def take_pages(
     """
     # One small row per page, read three times below; parse the bodies once.
     shared_root(responses.sparkSession)
-    landed = landed_pages(responses, src).select("page", "item_count", "has_next").checkpoint(eager=True)
+    landed = landed_pages(responses, src, with_items=False).select("page", "item_count", "has_next").checkpoint(eager=True)
     start = (
         responses.agg(F.min("page").alias("f"))
         if first_page is None
