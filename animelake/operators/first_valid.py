@@ -29,7 +29,11 @@ def label_first_valid(df: DataFrame, key: Column, valid: Column, order: Sequence
         .groupBy("__key")
         .agg(F.min("__pos").alias("__first"))
     )
-    joined = marked.join(firsts, "__key", "left")
+    # Rows without a key are never duplicates; they bypass the join, so they do not all hash into
+    # the one partition of the null key.
+    keyed = marked.where(F.col("__key").isNotNull()).join(firsts, "__key", "left")
+    unkeyed = marked.where(F.col("__key").isNull()).withColumn("__first", F.lit(None).cast(firsts.schema["__first"].dataType))
+    joined = keyed.unionByName(unkeyed)
     lab = (
         F.when(F.col("__first").isNotNull() & (F.col("__pos") > F.col("__first")), F.lit("duplicate"))
         .when(F.col("__valid"), F.lit("kept"))
