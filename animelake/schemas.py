@@ -1,7 +1,7 @@
 """Schemas, URL prefixes, column limits and other fixed facts of the two catalogs.
 
-``anl`` is the catalog landed from the AniList-style GraphQL API (key ``id``),
-``mal`` the one landed from the MyAnimeList-style REST API (key ``mal_id``).
+``anl`` is the catalog landed from a GraphQL catalog API (key ``id``),
+``mal`` the one landed from a paged REST catalog API (key ``mal_id``).
 """
 
 from __future__ import annotations
