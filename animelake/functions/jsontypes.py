@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
+#: Decimal notation with optional sign, exponent and white space around it; type suffixes and hexadecimal are not numbers.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def vtype(v: Column) -> Column:
     """The JSON type name of a value (``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``STRING``, ``BOOLEAN``, ``VOID``...)."""
     return F.schema_of_variant(v)
@@ -89,8 +93,9 @@ def present_nonempty(v: Column, t: Column | None = None) -> Column:
 
 def numeric_value(v: Column, t: Column | None = None) -> Column:
     """A JSON number, or a string that parses as a number; NaN and other text give null."""
+    text = F.try_variant_get(v, "$", "string")
     d = F.when(is_number(v, t), F.try_variant_get(v, "$", "double")).when(
-        is_string(v, t), F.try_variant_get(v, "$", "string").try_cast("double")
+        is_string(v, t) & text.rlike(NUMBER_TEXT), text.try_cast("double")
     )
     return F.when(~F.isnan(d), d)
 
@@ -109,5 +114,9 @@ def repaired_count(v: Column, t: Column | None = None) -> Column:
 
 
 def numeric_key(v: Column, t: Column | None = None) -> Column:
-    """The value as an exact number for equality across JSON number types; null for non-numbers."""
-    return F.when(is_number(v, t), F.try_variant_get(v, "$", "decimal(38,9)"))
+    """The value as an exact number for equality across JSON number types; null for non-numbers.
+
+    A number with a fraction equals no integer and has no key either.
+    """
+    exact = F.when(is_number(v, t), F.try_variant_get(v, "$", "decimal(38,18)"))
+    return F.when(exact == F.floor(exact), exact)

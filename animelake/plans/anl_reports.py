@@ -1,7 +1,7 @@
 """The six anl catalog reports.
 
 Each report is one grouped aggregate over the catalog followed by a sort of
-the (small) result.  Scores are summed as integer hundredths so means are
+the (small) result.  Scores are summed as exact wide decimals so means are
 exact; rounded means use half-up integer arithmetic.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from animelake.functions.numbers import hundredths, mean_0dp, mean_2dp_of_hundredths
+from animelake.functions.numbers import exact, mean_0dp, mean_2dp_of_exact
 from animelake.operators.labels import explode_labels
 from animelake.operators.ranking import leaders_per_group, top_n_per_group
 from animelake.sources.tables import read_table
@@ -41,8 +41,8 @@ def avg_score_by_studio(catalog: DataFrame) -> DataFrame:
     return (
         catalog.where(F.col("studio").isNotNull() & (F.col("studio") != "") & F.col("score").isNotNull())
         .groupBy("studio")
-        .agg(F.sum(hundredths(F.col("score"))).alias("sum_h"), F.count(F.lit(1)).alias("n"))
-        .select("studio", mean_2dp_of_hundredths("sum_h", "n").alias("avg_score"))
+        .agg(F.sum(exact(F.col("score"))).alias("sum_h"), F.count(F.lit(1)).alias("n"))
+        .select("studio", mean_2dp_of_exact("sum_h", "n").alias("avg_score"))
         .orderBy(F.desc("avg_score"), F.asc("studio"))
     )
 
@@ -62,7 +62,7 @@ def genre_advanced_stats(catalog: DataFrame) -> DataFrame:
     ).select(
         "genres",
         F.trim(F.col("studio")).alias("studio"),
-        hundredths(F.col("score")).alias("score_h"),
+        exact(F.col("score")).alias("score_h"),
         F.col("popularity").cast("bigint").alias("popularity"),
     )
     entries = explode_labels(rows, "genres", ",", "genre", lower_trim=True, drop_empty=True)
@@ -84,7 +84,7 @@ def genre_advanced_stats(catalog: DataFrame) -> DataFrame:
     return leaders.select(
         "genre",
         "anime_count",
-        mean_2dp_of_hundredths("score_h_total", "anime_count").alias("avg_score"),
+        mean_2dp_of_exact("score_h_total", "anime_count").alias("avg_score"),
         mean_0dp("pop_total", "anime_count").alias("avg_popularity"),
         F.col("studio").alias("top_studio"),
     ).orderBy(F.desc("anime_count"), F.asc("genre"), F.asc("top_studio"))

@@ -1,7 +1,7 @@
 """Whole jobs: the report batches of each catalog and the end-to-end runs from landed pages.
 
 A report batch reads its catalog once with the declared schema (the columns
-the reports need are persisted with spill to disk), computes every report
+the reports need are written once to the shared folder), computes every report
 and writes each to its own header-CSV folder in the order the report
 states, as a new version that replaces earlier output for readers (see
 :mod:`animelake.sources.published`; nothing earlier is deleted).  End-to-end runs chain ingest, load and
@@ -11,8 +11,8 @@ rerun repeats nothing that finished.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from animelake.plans.anl_reports import ANL_REPORTS, genre_advanced_stats
 from animelake.plans.ingest import _input_digest, anl_ingest, mal_ingest
@@ -28,20 +28,21 @@ _ANL_REPORT_COLUMNS = ["id", "title_romaji", "format", "score", "popularity", "g
 _MAL_REPORT_COLUMNS = ["studios", "favorites", "demographics", "status", "score", "genres", "year", "season"]
 
 
-def write_report(spark: SparkSession, report: DataFrame, path: str) -> int:
+def write_report(report: DataFrame, path: str) -> int:
     """Publish the report as header CSV, rows in the report's order, as the latest version of
     ``path``; return rows written."""
-    written = publish(path, lambda p: report.write.mode("errorifexists").options(**REPORT_CSV).csv(p))
-    return spark.read.options(**REPORT_CSV).csv(written).count()
+    written = Observation()
+    counted = report.observe(written, F.count(F.lit(1)).alias("rows"))
+    publish(path, lambda p: counted.write.mode("errorifexists").options(**REPORT_CSV).csv(p))
+    return written.get["rows"]
 
 
 def run_report_batch(spark: SparkSession, catalog: DataFrame, reports: dict, columns: list[str], out_dir: str) -> DataFrame:
     """Compute and write every report of ``reports`` from one read of ``catalog``; (report, row_count) rows."""
-    source = catalog.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = [(name, write_report(spark, fn(source), f"{out_dir}/{name}")) for name, fn in reports.items()]
-    finally:
-        source.unpersist()
+    narrow = fresh_dir(spark, "report_source")
+    catalog.select(*columns).write.parquet(narrow)
+    source = spark.read.parquet(narrow)
+    counts = [(name, write_report(fn(source), f"{out_dir}/{name}")) for name, fn in reports.items()]
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
@@ -72,7 +73,7 @@ def responses_to_genre_stats(spark: SparkSession, responses_path: str, catalog:
     clean = anl_ingest(spark, responses_path, f"{out_dir}/ingest")
     loaded = _load_once(spark, catalog, clean, "id", f"{out_dir}/catalog")
     stats = genre_advanced_stats(loaded)
-    write_report(spark, stats, f"{out_dir}/genre_advanced_stats")
+    write_report(stats, f"{out_dir}/genre_advanced_stats")
     return stats
 
 

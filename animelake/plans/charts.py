@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from animelake.functions.numbers import hundredths, mean_of_hundredths
+from animelake.functions.numbers import exact, mean_of_exact
 from animelake.functions.text import PY_WHITESPACE, capitalize, py_strip
 from animelake.operators.labels import explode_labels
 from animelake.operators.ranking import top_k
@@ -61,9 +61,9 @@ def top_genres_by_score(base: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` genres (split on ', ') with the highest unrounded mean score."""
     entries = explode_labels(base.select("genres", "score"), "genres", ", ", "genre")
     stats = entries.groupBy("genre").agg(
-        F.sum(hundredths(F.col("score"))).alias("sh"), F.count(F.lit(1)).alias("anime_count")
+        F.sum(exact(F.col("score"))).alias("sh"), F.count(F.lit(1)).alias("anime_count")
     )
-    ranked = stats.select("genre", mean_of_hundredths("sh", "anime_count").alias("avg_score"), "anime_count")
+    ranked = stats.select("genre", mean_of_exact("sh", "anime_count").alias("avg_score"), "anime_count")
     return top_k(ranked, [F.desc("avg_score"), F.asc("genre")], n)
 
 
@@ -91,12 +91,12 @@ def score_by_year_season(base: DataFrame, c: ChartColumns) -> DataFrame:
     """Mean score per year and season as a matrix with all four season columns."""
     aggs = []
     for s in CHART_SEASONS:
-        h = F.when(F.col("season") == F.lit(s), hundredths(F.col("score")))
+        h = F.when(F.col("season") == F.lit(s), exact(F.col("score")))
         aggs += [F.sum(h).alias(f"{s}_h"), F.count(h).alias(f"{s}_n")]
     return (
         base.groupBy(c.year)
         .agg(*aggs)
-        .select(c.year, *[mean_of_hundredths(f"{s}_h", f"{s}_n").alias(s) for s in CHART_SEASONS])
+        .select(c.year, *[mean_of_exact(f"{s}_h", f"{s}_n").alias(s) for s in CHART_SEASONS])
         .orderBy(c.year)
     )
 

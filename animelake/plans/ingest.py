@@ -32,7 +32,6 @@ from animelake.functions.numbers import half_up_div
 from animelake.functions.text import blank_to_null, normalize_category, py_strip
 from animelake.operators.first_valid import label_first_valid
 from animelake.operators.prefix import running_total
-from animelake.operators.spread import spread
 from animelake.schemas import (
     ANL_COLUMNS,
     ANL_SCHEMA,
@@ -63,13 +62,23 @@ ANL_SOURCE = Source("anl", "$.data.Page.media", "$.data.Page.pageInfo.hasNextPag
 MAL_SOURCE = Source("mal", "$.data", "$.pagination.has_next_page", nonempty=True)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value counting; otherwise such a body would parse to null.
+
+    The setting is read when a query runs, so it stays on the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def landed_pages(responses: DataFrame, src: Source, with_items: bool = True) -> DataFrame:
     """One row per page with a landed attempt: page, fetch_id, items (array of VARIANT), item_count, has_next.
 
     Without ``with_items`` the items are counted before the shuffle that picks each page's
     winner and left out, so only a few numbers per attempt move (``items`` is then absent).
     """
-    parsed = spread(responses.where(F.col("http_status") == 200), "fetch_id").select(
+    accept_repeated_keys(responses.sparkSession)
+    # Parsing a body costs far more than moving it, so attempts are dealt out evenly first.
+    parsed = responses.where(F.col("http_status") == 200).repartition("fetch_id").select(
         "page", "fetched_at", "fetch_id", F.from_json(F.col("body"), "variant").alias("doc")
     )
     items_v = J.field(F.col("doc"), src.items_path)
@@ -424,6 +433,10 @@ def take_pages(
 # ---------------------------------------------------------------- whole ingest runs
 
 
+#: Part of the names of ingest outputs; a change of the cleaning rules needs a new one, so old results are not reused.
+RULES_VERSION = "2"
+
+
 def _input_digest(spark: SparkSession, path: str) -> str:
     """Path plus size and modification time of every file under it, so changed input gets new outputs."""
     jvm = spark._jvm
@@ -491,7 +504,7 @@ def mal_ingest(spark: SparkSession, responses_path: str, out_dir: str) -> DataFr
 
 
 def _ingest_dir(spark: SparkSession, job: str, path: str) -> str:
-    return stable_dir(spark, job, _input_digest(spark, path))
+    return stable_dir(spark, job, RULES_VERSION, _input_digest(spark, path))
 
 
 def anl_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,11 +517,17 @@ def mal_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return mal_ingest(spark, path, _ingest_dir(spark, "mal_ingest", path))
 
 
-def _judged_once(spark: SparkSession, judged: DataFrame) -> DataFrame:
+def _judged_once(spark: SparkSession, judged: DataFrame, prefix: str | None) -> DataFrame:
     """Parse the response bodies once: labelling reads the judged records twice (records and
-    first-valid positions), so they are checkpointed to the shared checkpoint folder."""
-    shared_root(spark)
-    return judged.checkpoint(eager=True)
+    first-valid positions), so they are written to the shared folder first.  Beside what labels
+    need, only columns that start with ``prefix`` are kept; all are without one."""
+    needed = [c for c in judged.columns if prefix is None or c in ("page", "pos", "valid", "id_key") or c.startswith(prefix)]
+    path = fresh_dir(spark, "judged")
+    judged.select(needed).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+LABELS_ONLY = "no other columns"
 
 
 def labelled_from_tables(spark: SparkSession, folder: str, catalog: str) -> DataFrame:
@@ -516,12 +535,12 @@ def labelled_from_tables(spark: SparkSession, folder: str, catalog: str) -> Data
     return _anl(spark, folder) if catalog == "anl" else _mal(spark, folder)
 
 
-def _anl(spark: SparkSession, folder: str) -> DataFrame:
-    return label_records(_judged_once(spark, anl_judged_records(_responses(spark, folder, "anl_responses"))))
+def _anl(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    return label_records(_judged_once(spark, anl_judged_records(_responses(spark, folder, "anl_responses")), prefix))
 
 
-def _mal(spark: SparkSession, folder: str) -> DataFrame:
-    return label_records(_judged_once(spark, mal_judged_records(_responses(spark, folder, "mal_responses"))))
+def _mal(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    return label_records(_judged_once(spark, mal_judged_records(_responses(spark, folder, "mal_responses")), prefix))
 
 
 def anl_flatten_responses_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,19 +548,19 @@ def anl_flatten_responses_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anl_record_labels_job(spark: SparkSession, folder: str) -> DataFrame:
-    return record_labels(_anl(spark, folder))
+    return record_labels(_anl(spark, folder, LABELS_ONLY))
 
 
 def anl_clean_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_records(_anl(spark, folder), ANL_COLUMNS)
+    return clean_records(_anl(spark, folder, "c_"), ANL_COLUMNS)
 
 
 def anl_cleaning_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning_summary(_anl(spark, folder))
+    return cleaning_summary(_anl(spark, folder, LABELS_ONLY))
 
 
 def anl_missing_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return missing_profile(_anl(spark, folder))
+    return missing_profile(_anl(spark, folder, "m_"))
 
 
 def anl_take_pages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -553,15 +572,15 @@ def mal_flatten_responses_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mal_record_labels_job(spark: SparkSession, folder: str) -> DataFrame:
-    return record_labels(_mal(spark, folder))
+    return record_labels(_mal(spark, folder, LABELS_ONLY))
 
 
 def mal_clean_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_records(_mal(spark, folder), MAL_COLUMNS)
+    return clean_records(_mal(spark, folder, "c_"), MAL_COLUMNS)
 
 
 def mal_cleaning_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning_summary(_mal(spark, folder))
+    return cleaning_summary(_mal(spark, folder, LABELS_ONLY))
 
 
 def mal_take_pages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -572,18 +591,23 @@ def mal_take_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_files_roundtrip(
-    spark: SparkSession, labelled: DataFrame, columns: list[str], schema, folder: str, prefix: str
+    spark: SparkSession, labelled: DataFrame, columns: list[str], schema, folder: str, prefix: str, pages: DataFrame | None = None
 ) -> DataFrame:
-    """Write the flattened records as one JSON array file per page, then merge the files back."""
-    written = write_page_files(labelled.select("page", "pos", *columns), columns, folder, prefix).first()
+    """Write the flattened records as one JSON array file per page, then merge the files back.
+
+    ``pages`` lists all landed pages; one without records gets a file with an empty array.
+    """
+    written = write_page_files(labelled.select("page", "pos", *columns), columns, folder, prefix, pages).first()
     if written is None:
         raise RuntimeError("page files were not written")
     return read_page_files(spark, folder, prefix, schema)
 
 
 def anl_page_files_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
-    judged = anl_judged_records(_responses(spark, folder, "anl_responses"))
-    return page_files_roundtrip(spark, judged, ANL_COLUMNS, ANL_SCHEMA, fresh_dir(spark, "anl_page_files"), "anime_page_")
+    responses = _responses(spark, folder, "anl_responses")
+    pages = landed_pages(responses, ANL_SOURCE, with_items=False).select("page")
+    judged = anl_judged_records(responses)
+    return page_files_roundtrip(spark, judged, ANL_COLUMNS, ANL_SCHEMA, fresh_dir(spark, "anl_page_files"), "anime_page_", pages)
 
 
 def mal_page_files_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:

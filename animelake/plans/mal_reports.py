@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from animelake.functions.numbers import hundredths, mean_of_hundredths, mean_of_ints
+from animelake.functions.numbers import exact, mean_of_exact, mean_of_ints
 from animelake.operators.labels import explode_labels
 from animelake.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def demographics_count(catalog: DataFrame) -> DataFrame:
 
 
 def _score_agg() -> list[Column]:
-    sh = hundredths(_nonzero("score"))
+    sh = exact(_nonzero("score"))
     return [F.sum(sh).alias("sh"), F.count(sh).alias("sn")]
 
 
@@ -58,7 +58,7 @@ def status_avg_score(catalog: DataFrame) -> DataFrame:
     return (
         catalog.groupBy("status")
         .agg(*_score_agg())
-        .select("status", mean_of_hundredths("sh", "sn").alias("avg_score"))
+        .select("status", mean_of_exact("sh", "sn").alias("avg_score"))
         .orderBy(F.desc_nulls_last("avg_score"), F.asc("status"))
     )
 
@@ -73,7 +73,7 @@ def mal_genre_analysis(catalog: DataFrame) -> DataFrame:
         .agg(*_score_agg(), F.sum(fav).alias("fs"), F.count(fav).alias("fn"), F.count(F.lit(1)).alias("anime_count"))
         .select(
             "genre",
-            mean_of_hundredths("sh", "sn").alias("avg_score"),
+            mean_of_exact("sh", "sn").alias("avg_score"),
             mean_of_ints("fs", "fn").alias("avg_favorites"),
             "anime_count",
         )
@@ -91,7 +91,7 @@ def year_avg_score(catalog: DataFrame) -> DataFrame:
         _dated(catalog)
         .groupBy("year")
         .agg(*_score_agg(), F.count(F.lit(1)).alias("anime_count_year"))
-        .select("year", mean_of_hundredths("sh", "sn").alias("avg_score_year"), "anime_count_year")
+        .select("year", mean_of_exact("sh", "sn").alias("avg_score_year"), "anime_count_year")
         .orderBy("year")
     )
 
@@ -102,7 +102,7 @@ def season_avg_score(catalog: DataFrame) -> DataFrame:
         _dated(catalog)
         .groupBy("season")
         .agg(*_score_agg(), F.count(F.lit(1)).alias("anime_count_season"))
-        .select("season", mean_of_hundredths("sh", "sn").alias("avg_score_season"), "anime_count_season")
+        .select("season", mean_of_exact("sh", "sn").alias("avg_score_season"), "anime_count_season")
         .orderBy(F.desc_nulls_last("avg_score_season"), F.asc("season"))
     )
 

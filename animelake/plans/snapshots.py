@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from animelake.schemas import CATALOG_TABLE_NAME, SNAPSHOT_LOG_SCHEMA
-from animelake.session import fresh_dir, path_exists
+from animelake.session import fresh_dir, is_complete, path_exists
 from animelake.sources.published import publish
 from animelake.sources.tables import read_table
 
@@ -85,23 +85,21 @@ def restore_snapshot(
 
     The snapshot's rows are published as the newest version of ``target``
     (see :mod:`animelake.sources.published`), so readers of the table see the
-    restored rows while no earlier version is deleted.  An unknown snapshot
-    raises an error before anything is written or logged.
+    restored rows while no earlier version is deleted.  A snapshot that
+    is unknown, was never logged or did not finish raises an error before anything is written or logged.
     """
     source = f"{root.rstrip('/')}/{name}"
-    if not path_exists(spark, source):
-        raise FileNotFoundError(f"no snapshot named {name}")
     entry = (
         read_log(spark, log_dir, base_log)
-        .where(F.col("name") == name)
-        .orderBy(F.col("status") != "success", "logged_at")
+        .where((F.col("name") == name) & (F.col("status") == "success"))
+        .orderBy("logged_at")
         .select("table_name", "created_at")
         .first()
     )
+    if entry is None or not is_complete(spark, source):
+        raise FileNotFoundError(f"no finished snapshot named {name}")
     restored = publish(target, lambda p: spark.read.parquet(source).write.mode("errorifexists").parquet(p))
-    table_name = entry.table_name if entry else CATALOG_TABLE_NAME
-    created_at = entry.created_at if entry else None
-    _append_log(spark, log_dir, name, table_name, created_at, "restored")
+    _append_log(spark, log_dir, name, entry.table_name, entry.created_at, "restored")
     return spark.read.parquet(restored)
 
 

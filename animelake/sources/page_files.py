@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def page_texts(records: DataFrame, columns: list[str]) -> DataFrame:
-    """(page, text): the JSON array of each page's records in ``pos`` order, nulls written as null."""
+def page_texts(records: DataFrame, columns: list[str], pages: DataFrame | None = None) -> DataFrame:
+    """(page, text): the JSON array of each page's records in ``pos`` order, nulls written as null.
+
+    Pages listed in ``pages`` that have no record get an empty array.
+    """
     as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    pages = records.groupBy("page").agg(F.array_sort(F.collect_list(F.struct("pos", as_json.alias("j")))).alias("r"))
-    return pages.select("page", F.concat(F.lit("["), F.array_join(F.transform("r", lambda x: x["j"]), ","), F.lit("]")).alias("text"))
+    filled = records.groupBy("page").agg(F.array_sort(F.collect_list(F.struct("pos", as_json.alias("j")))).alias("r"))
+    texts = filled.select("page", F.concat(F.lit("["), F.array_join(F.transform("r", lambda x: x["j"]), ","), F.lit("]")).alias("text"))
+    if pages is None:
+        return texts
+    return pages.select("page").distinct().join(texts, "page", "left").select("page", F.coalesce("text", F.lit("[]")).alias("text"))
 
 
 def _writer(folder: str, prefix: str):
@@ -48,25 +54,30 @@ def _writer(folder: str, prefix: str):
     return write
 
 
-def write_page_files(records: DataFrame, columns: list[str], folder: str, prefix: str) -> DataFrame:
+def write_page_files(records: DataFrame, columns: list[str], folder: str, prefix: str, pages: DataFrame | None = None) -> DataFrame:
     """Write one ``<prefix><page>.json`` file per page under ``folder`` (an absolute path or URI).
 
     Returns a lazy one-row summary (pages, bytes); evaluating it performs the writes.
     """
     if "://" not in folder and not folder.startswith("/"):
         raise ValueError("folder must be an absolute path or a URI")
-    texts = page_texts(records, columns)
+    texts = page_texts(records, columns, pages)
     manifest = texts.mapInPandas(_writer(folder, prefix), "page int, bytes bigint")
     summary = manifest.agg(F.count(F.lit(1)).alias("pages"), F.sum("bytes").alias("bytes"))
     return summary.select("pages", "bytes")
 
 
 def read_page_files(spark: SparkSession, folder: str, prefix: str, schema: StructType) -> DataFrame:
-    """Merge every ``<prefix><n>.json`` file of ``folder``: pages by ``n`` as a number, then position in the file."""
+    """Merge every ``<prefix><n>.json`` file of ``folder``: pages by ``n`` as a number, then position in the file.
+
+    A file that is not a whole JSON array raises an error when it is read.
+    """
     files = spark.read.option("wholetext", "true").text(f"{folder.rstrip('/')}/{prefix}*.json").select(
         "value", F.col("_metadata.file_name").alias("file_name")
     )
     page = F.regexp_extract("file_name", f"^\\Q{prefix}\\E([0-9]+)\\.json$", 1).cast("int")
-    arr = F.from_json("value", ArrayType(schema, containsNull=True))
+    kind = ArrayType(schema, containsNull=True)
+    whole = F.trim("value").startswith("[") & F.from_json("value", "variant").isNotNull()
+    arr = F.when(whole, F.from_json("value", kind)).otherwise(F.raise_error(F.concat(F.lit("not a JSON array: "), "file_name")).cast(kind))
     exploded = files.select(page.alias("page"), F.posexplode(arr).alias("pos", "rec"))
     return exploded.select("page", "pos", *[F.col("rec")[f.name].alias(f.name) for f in schema.fields]).orderBy("page", "pos")

@@ -30,9 +30,9 @@ def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") ->
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON Lines or JSON-array files, read with a declared schema."""
-    return spark.read.schema(schema).option("multiLine", "false").json(path)
+def read_json_records(spark: SparkSession, path: str, schema: StructType, arrays: bool = False) -> DataFrame:
+    """JSON Lines, or with ``arrays`` files that each hold one array, indented or not, read with a declared schema."""
+    return spark.read.schema(schema).option("multiLine", arrays).json(path)
 
 
 def write_catalog_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -37,6 +37,7 @@ from animelake.plans.ingest import (
     Source,
     anl_judged_records,
     clean_records,
+    accept_repeated_keys,
     label_records,
     mal_judged_records,
 )
@@ -45,6 +46,7 @@ from animelake.streaming.versions import attempt_path, current_version, finished
 
 
 def _landed_attempts(responses: DataFrame, src: Source) -> DataFrame:
+    accept_repeated_keys(responses.sparkSession)
     doc = F.from_json(F.col("body"), "variant")
     items = J.field(doc, src.items_path)
     is_array = F.coalesce(J.vtype(items).startswith("ARRAY"), F.lit(False))
