@@ -27,6 +27,9 @@ from animelake.session import table_path
 
 Array = np.ndarray
 
+#: Queries that are compared with a shard at a time, which bounds the memory for their scores.
+QUERIES_AT_ONCE = 32
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of the vectors that can be searched.
@@ -93,20 +96,35 @@ def best_cells(left: Array, right: Array, sizes: Array, wanted: int) -> list[int
 
 
 def _compare(probes: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best entries of one shard for each query, among the cells that it probes."""
+    """The ``k`` best entries of one shard for each query, among the cells that it probes.
+
+    Each cell is multiplied with all queries of a block that probe it.  What may
+    be among the best is then scored again row by row, so that equal vectors
+    get equal scores.
+    """
     out = [pd.DataFrame({"query": [], "vec_id": [], "score": []}).astype({"query": "int64", "vec_id": "int64"})]
     if len(entries):
         entries = entries.sort_values(["cell", "vec_id"])
-        cells, ids, rows = entries["cell"].to_numpy(), entries["vec_id"].to_numpy(), np.stack(entries["embedding"])
-        for query, vector, wanted in zip(probes["query"], probes["embedding"], probes["cells"]):
-            starts, ends = np.searchsorted(cells, wanted, "left"), np.searchsorted(cells, wanted, "right")
-            near = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)])
-            rough = rows[near] @ vector
-            if len(near) > k:
-                near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()]
-            scores = (rows[near] * vector).sum(axis=1)  # row by row, so equal vectors get equal scores
-            best = np.lexsort((ids[near], -scores))[:k]
-            out.append(pd.DataFrame({"query": query, "vec_id": ids[near][best], "score": scores[best]}))
+        ids, rows = entries["vec_id"].to_numpy(), np.stack(entries["embedding"])
+        cells, starts = np.unique(entries["cell"].to_numpy(), return_index=True)
+        ends = np.append(starts[1:], len(ids))
+        for first in range(0, len(probes), QUERIES_AT_ONCE):
+            block = probes.iloc[first : first + QUERIES_AT_ONCE]
+            names, vectors = block["query"].to_numpy(), np.stack(block["embedding"])
+            probing = np.stack([np.isin(cells, wanted) for wanted in block["cells"]])
+            rough = np.full((len(block), len(ids)), -np.inf)
+            for cell, (start, end) in enumerate(zip(starts, ends)):
+                asking = np.flatnonzero(probing[:, cell])
+                rough[asking, start:end] = vectors[asking] @ rows[start:end].T
+            seen = rough > -np.inf
+            least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(block), -np.inf)
+            slack = 1e-9 * np.abs(np.where(seen, rough, 0)).max(axis=1)
+            query, near = np.nonzero(seen & (rough >= (least - slack)[:, None]))
+            scores = (rows[near] * vectors[query]).sum(axis=1)
+            order = np.lexsort((ids[near], -scores, query))
+            query, near, scores = query[order], near[order], scores[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            out.append(pd.DataFrame({"query": names[query][best], "vec_id": ids[near][best], "score": scores[best]}))
     return pd.concat(out)
 
 
@@ -116,7 +134,7 @@ def search(
     k: int = 20,
     recall: float = 0.95,
     sample_rows: int = 20_000,
-    cell_rows: int = 8,
+    cell_rows: int = 64,
     shard_rows: int = 5_000,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -173,7 +191,8 @@ def search(
             yield pd.DataFrame(out, columns=["query", "embedding", "shard", "part", "cells"])
 
     distinct = asked.where(fitting).select("query", "embedding").dropDuplicates(["query"])
-    distinct = distinct.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query")
+    # Few small rows take long to answer, so they are dealt over all cores.
+    distinct = distinct.repartition(spark.sparkContext.defaultParallelism)
     probes = stored(distinct.mapInPandas(probed, "query long, embedding array<double>, shard long, part long, cells array<long>"), "probes")
     # A shard that very many queries probe is copied, and each copy answers a share of them.
     shares = probes.groupBy("shard", "part").agg(F.ceil(F.count("*") / shard_rows).alias("shares"))
