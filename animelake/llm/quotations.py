@@ -41,16 +41,21 @@ def parents(messages: DataFrame) -> DataFrame:
 
 
 def _chains(links: DataFrame) -> DataFrame:
-    """``root`` and ``depth`` of every message, doubling the distance looked back in each round."""
-    chains = stored(links.select("conv_id", "turn", F.coalesce("parent", "turn").alias("root"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")), "chains")
-    total = chains.agg(F.sum("depth")).first()[0]
-    while total:
-        above = chains.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        chains = stored(chains.join(above, ["conv_id", "root"]).select("conv_id", "turn", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth")), "chains")
-        total, before = chains.agg(F.sum("depth")).first()[0], total
-        if total == before:
-            break
-    return chains
+    """``root`` and ``depth`` of every message, doubling the distance looked back in each round.
+
+    A message that has reached its opening message takes no part in later
+    rounds, so only those of long conversations are joined often.
+    """
+    opens = F.col("parent").isNull()
+    chains = links.select("conv_id", "turn", F.coalesce("parent", "turn").alias("root"), F.when(opens, 0).otherwise(1).cast("long").alias("depth"), opens.alias("ended"))
+    chains = stored(chains, "chains")
+    ended, going = chains.where("ended"), chains.where("not ended")
+    while not going.isEmpty():
+        above = ended.union(going).select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), "ended")
+        further = going.drop("ended").join(above, ["conv_id", "root"])
+        further = stored(further.select("conv_id", "turn", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "ended"), "chains")
+        ended, going = ended.union(further.where("ended")), further.where("not ended")
+    return ended.drop("ended")
 
 
 def reply_order(messages: DataFrame) -> DataFrame:
