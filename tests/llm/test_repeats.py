@@ -3,7 +3,7 @@
 import random
 
 from animelake.llm.line_dedup import drop_repeated_lines, repeated_lines, within_one_word
-from animelake.llm.passages import repeated_passages
+from animelake.llm.passages import _links, repeated_passages
 from animelake.llm.quotations import reply_order
 
 
@@ -61,3 +61,13 @@ def test_reply_order(spark):
         (1, 4): (None, 4, 0, "What?"),
         (2, 0): (None, 0, 0, None),
     }
+
+
+def test_groups_of_a_crowded_band_are_linked(spark):
+    rows = []
+    for group in range(40):
+        shared = [1, *range(100 * group + 10, 100 * group + 22)]
+        rows += [((2 * group + k, 0), [*shared, 100 * group + 50 + k], 7) for k in range(2)]
+    paragraphs = spark.createDataFrame(rows, "at struct<doc_id:bigint,start:int>, shingles array<int>, band long")
+    found = {(min(r.a.doc_id, r.b.doc_id), max(r.a.doc_id, r.b.doc_id)) for r in _links(paragraphs, 0.8, 18).collect()}
+    assert found == {(2 * group, 2 * group + 1) for group in range(40)}
