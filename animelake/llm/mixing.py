@@ -5,9 +5,10 @@ rates chosen depart least from one copy each, measured by relative entropy, and
 stay within ``cap`` copies.  The solution is an exponential tilt: a document of
 ``x`` words has rate ``min(cap, exp(lambda * x))`` with one multiplier for its
 source, the root of that source's convex dual.  Sources share no documents, so
-the dual splits into one problem for each, and Newton iterations solve all of
-them at once, each over its source's counts by size class (16 classes to a
-doubling, a few hundred at most).
+the dual splits into one problem for each, and bisection solves all of them at
+once, each over its source's counts by size class (16 classes to a doubling, a
+few hundred at most).  The words taken never fall as the multiplier grows, so
+halving finds it for any sizes, also where most rates are at the cap.
 
 Rates become whole copies from the largest size class down: each class rounds
 its number of extra copies so as to make up for what larger ones missed, which
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from animelake.llm.storage import read_documents, stored
 from animelake.llm.words import word_count
 
-NEWTON_STEPS = 60
+#: Halvings of the range that holds a multiplier; they use up the precision of a double.
+HALVINGS = 60
 #: Documents of a size class that are ranked together at most, as a rule.
 RANKED_TOGETHER = 4096
 
@@ -56,7 +58,7 @@ def size_class(size: Column) -> Column:
 
 
 def _total(classes: str, term: str) -> str:
-    return f"aggregate({classes}, 0D, (s, c) -> s + {term})"
+    return f"aggregate({classes}, 0D, (sum, c) -> sum + {term})"
 
 
 def copy_rules(sized: DataFrame, targets: DataFrame, cap: int = 3) -> DataFrame:
@@ -66,9 +68,12 @@ def copy_rules(sized: DataFrame, targets: DataFrame, cap: int = 3) -> DataFrame:
     by_source = cells.withColumn("x", mean).groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "n", "words", "x")), asc=False).alias("classes"))
     by_source = by_source.join(targets.select("source", "target"), by_source.source.eqNullSafe(targets.source)).drop(targets.source)
     rate = f"least({cap}D, exp(least(l * c.x, 50D)))"
-    taken, slope = _total("classes", f"c.words * {rate}"), _total("classes", f"if({rate} < {cap}, c.words * c.x * {rate}, 0D)")
-    step = f"l + greatest(-2D, least(2D, (target - {taken}) / greatest({slope}, 1e-9D)))"
-    solved = by_source.withColumn("l", F.expr(f"aggregate(sequence(1, {NEWTON_STEPS}), 0D, (l, i) -> {step})"))
+    taken = _total("classes", f"c.words * {rate}")
+    by_source = by_source.withColumn("all_words", F.expr(_total("classes", "c.words"))).withColumn("least", F.expr("array_min(transform(classes, c -> c.x))"))
+    # At these ends no rate is above target / all_words, and every rate is at the cap.
+    ends = f"named_struct('low', least(0D, ln(greatest(target / all_words, 1e-9D)) / least), 'high', ln({cap}D) / least)"
+    halved = f"transform(array((s.low + s.high) / 2), l -> if({taken} < target, named_struct('low', l, 'high', s.high), named_struct('low', s.low, 'high', l)))[0]"
+    solved = by_source.withColumn("l", F.expr(f"aggregate(sequence(1, {HALVINGS}), {ends}, (s, i) -> {halved}, s -> (s.low + s.high) / 2)"))
     want = f"(c.words * if(target >= {cap}D * all_words, {cap}D, {rate}) + s.missed)"
     whole = f"cast(least({cap}, floor({rate})) as int)"
     whole = f"if(target >= {cap}D * all_words, {cap}, {whole})"
@@ -77,7 +82,7 @@ def copy_rules(sized: DataFrame, targets: DataFrame, cap: int = 3) -> DataFrame:
     start = "named_struct('missed', 0D, 'rules', cast(array() as array<struct<class:int,n:bigint,copies:int,extra:bigint>>))"
     missed = f"{want} - c.words * {whole} - c.words / c.n * {extra}"
     folded = f"aggregate(classes, {start}, (s, c) -> named_struct('missed', cast({missed} as double), 'rules', concat(s.rules, array({rule}))), s -> s.rules)"
-    rules = solved.withColumn("all_words", F.expr(_total("classes", "c.words"))).select("source", F.explode(F.expr(folded)).alias("r"))
+    rules = solved.select("source", F.explode(F.expr(folded)).alias("r"))
     return rules.select("source", "r.*")
 
 

@@ -41,6 +41,16 @@ def test_mix_meets_targets_and_repeats_whole_documents(spark):
     assert mix_documents(docs).count() == sum(r.copies for r in mix)
 
 
+def test_documents_of_one_length_meet_their_target(spark):
+    rows = [(i, "w " * 20, "aabbc"[i % 5]) for i in range(500)]
+    sources = {}
+    for r in mixed_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        sources.setdefault("aabbc"[r.doc_id % 5], []).append(r)
+    assert sources["c"][0].target == 2.5 * sources["c"][0].source_size
+    for mix in sources.values():
+        assert abs(sum(r.taken for r in mix) - mix[0].target) <= 20
+
+
 def test_odd_rows(odd_documents, no_documents):
     mix = mixed_sizes(odd_documents).collect()
     assert len(mix) == odd_documents.count() and {r.doc_id: r["size"] for r in mix}[0] == 0
