@@ -40,6 +40,19 @@ def test_passages_inside_lines_are_found(spark, odd_documents, no_documents):
     assert repeated_passages(no_documents).count() == 0 and {r.doc_id for r in repeated_passages(odd_documents).collect()} == {7}
 
 
+def test_passages_are_returned_whole(spark):
+    draw = random.Random(8)
+    invent = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    passages = {k: invent(n) for k, n in enumerate((60, 150, 2500))}
+    texts, wanted = [], set()
+    for k in (0, 1, 2) * 4:
+        before = invent(draw.randrange(1, 1500))
+        wanted.add((len(texts), len(before), len(passages[k]), len(texts) >= 3))
+        texts.append(" ".join([*before, *passages[k], *invent(draw.randrange(1, 90))]))
+    rows = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.length, r.removed) for r in rows} == wanted and len(rows) == len(wanted)
+
+
 def test_reply_order(spark):
     # An invented thread: turn 3 answers turn 1, not turn 2, and quotes what that had quoted.
     rows = [
