@@ -53,6 +53,16 @@ def test_passages_are_returned_whole(spark):
     assert {(r.doc_id, r.start, r.length, r.removed) for r in rows} == wanted and len(rows) == len(wanted)
 
 
+def test_short_lines_inside_different_texts_are_found(spark):
+    draw = random.Random(9)
+    invent = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    notices = [invent(n) for n in (5, 12, *range(18, 49, 3))]
+    texts = [f"{invent(draw.randrange(1, 90))}\n{notice}\n{invent(draw.randrange(1, 90))}" for notice in notices * 2]
+    rows = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    wanted = {(i, text.split("\n")[1], i >= len(notices)) for i, text in enumerate(texts)}
+    assert {(r.doc_id, " ".join(texts[r.doc_id].split()[r.start : r.start + r.length]), r.removed) for r in rows} == wanted
+
+
 def test_reply_order(spark):
     # An invented thread: turn 3 answers turn 1, not turn 2, and quotes what that had quoted.
     rows = [
