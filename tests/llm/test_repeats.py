@@ -63,6 +63,17 @@ def test_short_lines_inside_different_texts_are_found(spark):
     assert {(r.doc_id, " ".join(texts[r.doc_id].split()[r.start : r.start + r.length]), r.removed) for r in rows} == wanted
 
 
+def test_edited_lines_are_found(spark):
+    draw = random.Random(10)
+    invent = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    lines = [invent(60) for _ in range(200)]
+    edited = [[*line[:k], "edited", *line[k + 1 :]] for line in lines for k in [draw.randrange(25, 35)]]
+    texts = [" ".join(invent(30)) + "\n" + " ".join(line) + "\n" + " ".join(invent(30)) for line in lines + edited]
+    rows = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    whole = {r.doc_id for r in rows if r.removed and (r.start, r.length, r.first_doc_id) == (30, 60, r.doc_id - 200)}
+    assert len(whole) >= 196
+
+
 def test_reply_order(spark):
     # An invented thread: turn 3 answers turn 1, not turn 2, and quotes what that had quoted.
     rows = [
