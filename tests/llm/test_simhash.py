@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 import xxhash
@@ -7,7 +8,7 @@ from animelake.llm.simhash import BITS, close_fingerprints, covering_masks, drop
 
 
 def slow_fingerprint(text):
-    words = text.lower().split()
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))]
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
@@ -15,7 +16,7 @@ def slow_fingerprint(text):
 
 def test_fingerprint_equals_bit_by_bit_majority():
     for text in ("One", "one two", "a b c", "the cat sat on the mat and the cat sat on the mat", "é Ü x y"):
-        assert fingerprint(text) == slow_fingerprint(text.replace("Ü", "Ü"))
+        assert fingerprint(text) == slow_fingerprint(text)
     assert fingerprint(None) == fingerprint(" \n") == 0
 
 
