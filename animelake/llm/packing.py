@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from animelake.llm.storage import read_documents
+from animelake.llm.word_table import WordTable, in_blocks
 
 SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-#: Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+#: Words that are encoded in one call.
+WORDS_AT_ONCE = 1_000
 
 
 class BestFit:
@@ -70,49 +71,68 @@ class WordIds:
     """Token ids of texts, as little-endian 32-bit numbers, encoding each distinct word once.
 
     The tokenizer must lower-case its input and never form a token across white
-    space or between a letter and a comma or full stop.
+    space or between a letter and the punctuation after it.
     """
 
     #: A control character whose token stands between words that are encoded together.
     BREAK = "\x01"
+    PUNCTUATION = b".,;:!?#$%&*|<>"
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
+        self.table = WordTable(self._learn)
         (self.break_id,) = self.tokenizer.encode(self.BREAK, add_special_tokens=False).ids
-
-    def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words."""
-        joined = f" {self.BREAK} ".join(w.decode() for w in words)
-        if joined.count(self.BREAK) >= len(words):  # a word holds the character itself
-            self.known.update((w, self._plain(w.decode())) for w in words)
-            return
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
-        ends = np.append(np.flatnonzero(ids == self.break_id), len(ids)).tolist()
-        coded, start = ids.tobytes(), 0
-        for word, end in zip(words, ends):
-            self.known[word] = coded[4 * start : 4 * end]
-            start = end + 1
-
-    def __call__(self, text: bytes) -> bytes:
-        if b"<|" in text:  # may name a special token, which lower-casing could make or break
-            return self._plain(text.decode())
-        words = text.lower().split()
-        coded = list(map(self.known.get, words))
-        if None in coded:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = set(words).difference(self.known)
-            marked = {w: w[:-1] for w in new if w[-1] in b".," and w[-2:-1].isalpha()}
-            bare = list({marked.get(w, w) for w in new}.difference(self.known).union((b".", b",")))
-            for start in range(0, len(bare), 1000):
-                self._learn(bare[start : start + 1000])
-            self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in marked.items())
-            coded = map(self.known.__getitem__, words)
-        return b"".join(coded)
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self.tokenizer.id_to_token, range(self.break_id + self.tokenizer.get_vocab_size()))
+        self.closing = np.array([bool(ending and token and token.endswith(ending)) for token in tokens])
+
+    def _ids(self, text: str) -> np.ndarray:
+        # The batch call is the one that can do without the tokens' places in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _encoded(self, texts: list[str], letters: bool) -> Iterator[bytes]:
+        """The ids of words, from one call for all of them; ``letters`` says that they hold nothing else."""
+        if letters:
+            ids = self._ids(" ".join(texts))
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            starts = np.append(0, ends[:-1])
+        if not letters or len(ends) != len(texts):  # not one closing token each
+            if any(self.BREAK in text for text in texts):
+                yield from (self._ids(text).tobytes() for text in texts)
+                return
+            ids = self._ids(f" {self.BREAK} ".join(texts))
+            ends = np.append(np.flatnonzero(ids == self.break_id), len(ids))
+            starts = np.append(0, ends[:-1] + 1)
+        coded = ids.tobytes()
+        yield from (coded[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of new words; a word before punctuation is encoded once for all its endings."""
+        known, endings = {}, []
+        for word in words:
+            stem = word.rstrip(self.PUNCTUATION)
+            if stem != word and stem[-1:].isalpha():
+                endings.append((word, stem, word[len(stem) :]))
+        bare = set(words).difference(word for word, _, _ in endings)
+        bare.update(part for _, *parts in endings for part in parts)
+        for word in bare.intersection(self.table.newer):
+            known[word] = self.table.newer[word]
+        new: tuple[list[str], list[str]] = ([], [])
+        for word in bare.difference(known):
+            text = word.decode()
+            new[text.isalpha()].append(text)
+        for letters, texts in enumerate(new):
+            for start in range(0, len(texts), WORDS_AT_ONCE):
+                some = texts[start : start + WORDS_AT_ONCE]
+                known.update(zip(map(str.encode, some), self._encoded(some, bool(letters))))
+        known.update((word, known[stem] + known[ending]) for word, stem, ending in endings)
+        return known
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        # What may name a special token is encoded whole, since lower-casing could make or break it.
+        plain = {i: self._ids(text.decode()).tobytes() for i, text in enumerate(texts) if b"<|" in text}
+        coded = self.table.joined([[] if i in plain else text.lower().split() for i, text in enumerate(texts)])
+        return [plain.get(i, ids) for i, ids in enumerate(coded)]
 
 
 @lru_cache(maxsize=1)
@@ -157,8 +177,10 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = ids_of(text.as_py() or b"") + last
+            doc_ids = iter(batch.column(0).to_pylist())
+            coded = (ids for texts in in_blocks(batch.column(1)) for ids in ids_of([text or b"" for text in texts]))
+            for doc_id, ids in zip(doc_ids, coded):
+                ids += last
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     waiting.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))

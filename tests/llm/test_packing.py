@@ -14,9 +14,10 @@ def test_best_fit_takes_the_tightest_sequence_and_closes_the_fullest():
 
 def test_word_ids_equal_plain_encoding(letter_tokenizer):
     ids = WordIds(letter_tokenizer)
-    for text in ("Ab, cd. ab", "a,b., .. ,", "", "x \x01 y\x01", "ab ab\tAB"):
-        plain = np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        assert ids(text.encode()) == plain
+    texts = ["Ab, cd. ab", "a,b., .. ,", "", "x \x01 y\x01", "ab ab\tAB"]
+    plain = [np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() for text in texts]
+    assert ids([text.encode() for text in texts]) == plain
+    assert [ids([text.encode()])[0] for text in reversed(texts)] == plain[::-1]
 
 
 def test_pieces_restore_every_document_and_fill_sequences(odd_documents, no_documents, letter_tokenizer):
