@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from animelake import schemas
-from animelake.session import table_path
+from animelake.session import fresh_dir, table_path
 
 # Declared schemas of the tables a job may read; a declared schema avoids a type-guessing pass.
 DECLARED: dict[str, StructType] = {
@@ -26,3 +26,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def written_once(frame: DataFrame, job: str) -> DataFrame:
+    """Write a frame that is read several times to a new shared folder and return it read back.
+
+    Joins on the result can be split where a key is frequent, as nothing is aggregated in the stage that reads it.
+    """
+    path = fresh_dir(frame.sparkSession, job)
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
