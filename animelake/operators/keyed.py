@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple for each ``key``.
 
     Uses ``max_by`` in a grouped aggregate, so partial aggregation runs before
     the shuffle and a key holding a large share of rows costs one row per
     map task, not one giant group.
     """
-    payload = [c for c in df.columns if c != key]
-    agg = df.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in df.columns if c not in keys]
+    agg = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order])).alias("__row")
     )
-    return agg.select(key, *[F.col("__row")[c].alias(c) for c in payload])
+    return agg.select(*keys, *[F.col("__row")[c].alias(c) for c in payload])
 
 
 def replace_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

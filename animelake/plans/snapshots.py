@@ -14,10 +14,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from animelake.schemas import CATALOG_TABLE_NAME, SNAPSHOT_LOG_SCHEMA
+from animelake.operators.differences import table_difference
+from animelake.plans.catalog import CATALOG_CHANGE_BATCH_SQL, apply_changes
+from animelake.schemas import ANL_COLUMNS, CATALOG_TABLE_NAME, SNAPSHOT_LOG_SCHEMA
 from animelake.session import fresh_dir, is_complete, path_exists
 from animelake.sources.published import publish
-from animelake.sources.tables import read_table
+from animelake.sources.tables import read_table, written_once
 
 
 def snapshot_name(at: datetime) -> str:
@@ -103,6 +105,24 @@ def restore_snapshot(
     return spark.read.parquet(restored)
 
 
+def restore_effects(snapshot: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:
+    """What restoring ``snapshot`` over ``table`` would do to each key that it affects.
+
+    ``effect`` is ``return`` for a row that only the snapshot has, ``remove`` for one
+    that only the table has, and ``revert`` for one with other values; ``fields``
+    names the columns that a revert would change.
+    """
+    effect = F.when(F.col("only_before"), "return").when(F.col("only_after"), "remove").otherwise("revert")
+    return table_difference(snapshot, table, key).select(key, effect.alias("effect"), "fields")
+
+
+def snapshot_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What bringing back the catalog in ``folder`` would undo after its change feed was applied."""
+    catalog = read_table(spark, folder, "anl_catalog")
+    changed = written_once(apply_changes(catalog, read_table(spark, folder, "catalog_changes")), "snapshot_diff")
+    return restore_effects(catalog, changed)
+
+
 def catalog_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "catalog_snapshots")
     return snapshot_table(
@@ -127,3 +147,15 @@ FROM snapshot_log GROUP BY name ORDER BY name
 """
 
 CATALOG_SNAPSHOT_SQL = "SELECT * FROM anl_catalog"
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH now AS ({CATALOG_CHANGE_BATCH_SQL}),
+d AS (
+  SELECT coalesce(c.id, now.id) AS id, now.id IS NULL AS gone, c.id IS NULL AS added,
+         list_filter([{", ".join(f"CASE WHEN c.{c} IS DISTINCT FROM now.{c} THEN '{c}' END" for c in ANL_COLUMNS[1:])}],
+                     lambda x: x IS NOT NULL) AS fields
+  FROM anl_catalog c FULL JOIN now ON c.id = now.id)
+SELECT id, CASE WHEN gone THEN 'return' WHEN added THEN 'remove' ELSE 'revert' END AS effect,
+       CASE WHEN gone OR added THEN [] ELSE fields END AS fields
+FROM d WHERE gone OR added OR len(fields) > 0
+"""
