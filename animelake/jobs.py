@@ -6,14 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from animelake.plans import anl_reports, approx, batches, catalog, charts, exports, ingest, loads, mal_reports, snapshots
+from animelake.plans import (
+    anl_reports, approx, audit, batches, catalog, charts, exports, history, ingest, loads, mal_reports, merge, related, repair, snapshots, visits,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _collect() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
-    for module in (anl_reports, mal_reports, charts, catalog, ingest, loads, exports, batches, snapshots, approx):
+    modules = (
+        anl_reports, mal_reports, charts, catalog, ingest, loads, exports, batches, snapshots, approx,
+        audit, history, merge, related, repair, visits,
+    )
+    for module in modules:
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_"):
                 jobs[name[: -len("_job")]] = getattr(module, name)

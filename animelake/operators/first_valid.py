@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from animelake.sources.tables import written_once
+
 
 def label_first_valid(df: DataFrame, key: Column, valid: Column, order: Sequence[str], label: str = "label") -> DataFrame:
     """Add ``label`` (kept / invalid / duplicate) to every row of ``df``.
@@ -24,16 +26,15 @@ def label_first_valid(df: DataFrame, key: Column, valid: Column, order: Sequence
     """
     pos = F.struct(*[F.col(c) for c in order])
     marked = df.withColumn("__key", key).withColumn("__valid", F.coalesce(valid, F.lit(False))).withColumn("__pos", pos)
-    firsts = (
-        marked.where(F.col("__key").isNotNull() & F.col("__valid"))
-        .groupBy("__key")
-        .agg(F.min("__pos").alias("__first"))
-    )
+    # A key with one record needs no comparison, which leaves few keys to join.  They are written
+    # first: a join is only split at a frequent key if neither side is aggregated in the same stage.
+    keyed = marked.where(F.col("__key").isNotNull())
+    firsts = keyed.groupBy("__key").agg(F.min(F.when(F.col("__valid"), F.col("__pos"))).alias("__first"), F.count("*").alias("__records"))
+    firsts = written_once(firsts.where((F.col("__records") > 1) & F.col("__first").isNotNull()).select("__key", "__first"), "first-valid")
     # Rows without a key are never duplicates; they bypass the join, so they do not all hash into
     # the one partition of the null key.
-    keyed = marked.where(F.col("__key").isNotNull()).join(firsts, "__key", "left")
-    unkeyed = marked.where(F.col("__key").isNull()).withColumn("__first", F.lit(None).cast(firsts.schema["__first"].dataType))
-    joined = keyed.unionByName(unkeyed)
+    joined = keyed.join(firsts, "__key", "left")
+    joined = joined.unionByName(marked.where(F.col("__key").isNull()), allowMissingColumns=True)
     lab = (
         F.when(F.col("__first").isNotNull() & (F.col("__pos") > F.col("__first")), F.lit("duplicate"))
         .when(F.col("__valid"), F.lit("kept"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from animelake.functions.lists import split_literal
 from animelake.functions.numbers import exact, mean_0dp, mean_2dp_of_exact
 from animelake.operators.labels import explode_labels
 from animelake.operators.ranking import leaders_per_group, top_n_per_group
@@ -152,6 +153,32 @@ def top_anime_by_format_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_anime_by_format(_catalog(spark, folder))
 
 
+def genre_year_trend(catalog: DataFrame) -> DataFrame:
+    """Per genre and start year: its titles, their share of the year's titles with a genre, and how the share moved.
+
+    The move is against the calendar year before, in which a genre without titles
+    has a share of 0; it is null if that year has no titles at all.  A genre
+    counts once for a title.
+    """
+    entries = F.transform(split_literal(F.col("genres"), ","), lambda g: F.trim(F.lower(g)))
+    genres = F.array_distinct(F.array_remove(entries, ""))
+    # Each title also counts once under a null genre, which gives the year's total in the same pass.
+    rows = catalog.where(F.col("start_year").isNotNull() & (F.size(genres) > 0))
+    counts = rows.select("start_year", F.explode(F.array_append(genres, F.lit(None))).alias("genre")).groupBy("genre", "start_year")
+    of_year, of_genre = Window.partitionBy("start_year"), Window.partitionBy("genre").orderBy("start_year")
+    shares = counts.agg(F.count("*").alias("titles")).withColumn("year_titles", F.max(F.when(F.col("genre").isNull(), F.col("titles"))).over(of_year))
+    shares = shares.withColumn("share", F.col("titles") / F.col("year_titles"))
+    follows = F.lag("start_year").over(of_genre) == F.col("start_year") - 1
+    shares = shares.withColumn("share_before", F.when(follows, F.lag("share").over(of_genre)))
+    year_before = F.max(F.when(F.col("genre").isNull(), F.col("share_before"))).over(of_year)
+    change = F.when(year_before.isNotNull(), F.col("share") - F.coalesce("share_before", F.lit(0.0)))
+    return shares.select("genre", "start_year", "titles", "share", change.alias("share_change")).where(F.col("genre").isNotNull())
+
+
+def genre_year_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_year_trend(_catalog(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what each report returns, used by the tests.
 
 ANIME_BY_YEAR_SQL = """
@@ -214,3 +241,16 @@ WITH r AS (
   WHERE popularity IS NOT NULL AND format IS NOT NULL AND format <> '' AND format <> '\\N')
 SELECT format, rank, title_romaji, popularity FROM r WHERE rank <= 5 ORDER BY format, rank
 """
+
+GENRE_YEAR_TREND_SQL = """
+WITH g AS (
+  SELECT start_year, list_distinct(list_filter(list_transform(string_split(genres, ','), lambda x: trim(lower(x), ' ')), lambda x: x <> '')) AS genres
+  FROM anl_catalog WHERE start_year IS NOT NULL AND genres IS NOT NULL),
+y AS (SELECT start_year, count(*) AS total FROM g WHERE len(genres) > 0 GROUP BY start_year),
+c AS (SELECT genre, start_year, count(*) AS titles FROM g, unnest(genres) AS u(genre) GROUP BY ALL)
+SELECT c.genre, c.start_year, c.titles, c.titles / y.total AS share,
+       CASE WHEN yb.total IS NOT NULL THEN c.titles / y.total - coalesce(b.titles / yb.total, 0) END AS share_change
+FROM c JOIN y USING (start_year)
+LEFT JOIN y AS yb ON yb.start_year = c.start_year - 1
+LEFT JOIN c AS b ON b.genre = c.genre AND b.start_year = c.start_year - 1
+"""

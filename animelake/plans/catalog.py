@@ -6,6 +6,8 @@ batch of reads or writes is one join rather than one call per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +113,9 @@ _URL_RULE = "^[A-Za-z][A-Za-z0-9+.-]*://[^\\s/?#]+([/?#]|$)"
 
 def _score_ok(c: str, max_score: float, step: str) -> F.Column:
     v = F.col(c)
-    on_step = (v.cast("decimal(20,6)") / F.lit(step).cast("decimal(20,6)")) % 1 == 0
+    # As a decimal a double keeps the digits it is written with, so 8.10000001 is no multiple of 0.1.
+    exact = v.cast("decimal(38,18)")
+    on_step = (exact % F.lit(Decimal(step)) == 0) & (exact.cast("double") == v)
     return v.isNull() | (v.between(0, max_score) & on_step)
 
 
@@ -268,8 +272,8 @@ v AS (
     CASE WHEN id IS NULL THEN 'id' END,
     CASE WHEN duration < 1 THEN 'duration' END,
     CASE WHEN episodes < 1 THEN 'episodes' END,
-    CASE WHEN score IS NOT NULL AND NOT (score BETWEEN 0 AND 100 AND (CAST(score AS DECIMAL(20,6)) * 10) % 1 = 0) THEN 'score' END,
-    CASE WHEN meanScore IS NOT NULL AND NOT (meanScore BETWEEN 0 AND 100 AND (CAST(meanScore AS DECIMAL(20,6)) * 10) % 1 = 0) THEN 'meanScore' END,
+    CASE WHEN score IS NOT NULL AND NOT (score BETWEEN 0 AND 100 AND round(score * 10) / 10 = score) THEN 'score' END,
+    CASE WHEN meanScore IS NOT NULL AND NOT (meanScore BETWEEN 0 AND 100 AND round(meanScore * 10) / 10 = meanScore) THEN 'meanScore' END,
     CASE WHEN start_year NOT BETWEEN 1900 AND 2030 THEN 'start_year' END,
     CASE WHEN popularity < 0 THEN 'popularity' END,
     CASE WHEN favourites < 0 THEN 'favourites' END,

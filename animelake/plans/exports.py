@@ -15,7 +15,7 @@ from animelake.sources.warehouse import register_external_table, split_bare_safe
 def export_bare_warehouse(spark: SparkSession, catalog: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Write the bare (unquoted) warehouse folder, quarantine rows it cannot hold, declare and read the table.
 
-    Rows whose text holds a tab or line break go to a version of ``<out_dir>/quarantine`` as JSON
+    Rows whose text holds a tab or line break, or is the null marker, go to a version of ``<out_dir>/quarantine`` as JSON
     records.  The table is pointed at the newly published data version.
     """
     safe, refused = split_bare_safe(catalog)
@@ -63,6 +63,8 @@ SELECT id, nullif(title_romaji, '') AS title_romaji, nullif(title_english, '') A
 FROM anl_catalog
 WHERE NOT coalesce(regexp_matches(concat_ws('', title_romaji, title_english, title_native, format, source, country,
                                             genres, tags, status, studio, season, url), '[\\t\\n\\r]'), false)
+  AND NOT coalesce(list_contains([title_romaji, title_english, title_native, format, source, country, genres, tags, status,
+                                  studio, season, url], '\\N'), false)
 """
 
 MAL_WAREHOUSE_EXPORT_SQL = "SELECT * FROM mal_catalog"

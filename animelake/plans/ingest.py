@@ -70,6 +70,14 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def usable_items(doc: Column, src: Source) -> Column:
+    """The items of a parsed body as an array of VARIANT; null for a body that cannot land its page."""
+    found = J.field(doc, src.items_path)
+    is_array = F.coalesce(J.vtype(found).startswith("ARRAY"), F.lit(False))
+    items = F.when(is_array, F.try_variant_get(found, "$", "array<variant>"))
+    return F.when(F.size(items) > 0, items) if src.nonempty else items
+
+
 def landed_pages(responses: DataFrame, src: Source, with_items: bool = True) -> DataFrame:
     """One row per page with a landed attempt: page, fetch_id, items (array of VARIANT), item_count, has_next.
 
@@ -81,16 +89,13 @@ def landed_pages(responses: DataFrame, src: Source, with_items: bool = True) ->
     parsed = responses.where(F.col("http_status") == 200).repartition("fetch_id").select(
         "page", "fetched_at", "fetch_id", F.from_json(F.col("body"), "variant").alias("doc")
     )
-    items_v = J.field(F.col("doc"), src.items_path)
     attempts = parsed.select(
         "page",
         "fetched_at",
         "fetch_id",
-        F.when(F.coalesce(J.vtype(items_v).startswith("ARRAY"), F.lit(False)), F.try_variant_get(items_v, "$", "array<variant>")).alias("items"),
+        usable_items(F.col("doc"), src).alias("items"),
         F.try_variant_get(F.col("doc"), src.has_next_path, "boolean").alias("has_next"),
     ).where(F.col("items").isNotNull())
-    if src.nonempty:
-        attempts = attempts.where(F.size("items") > 0)
     payload = F.struct("fetch_id", "items", "has_next") if with_items else F.struct(
         "fetch_id", F.size("items").alias("item_count"), "has_next"
     )
@@ -396,9 +401,6 @@ def take_pages(
     most that many page numbers.  Uses anti-joins, aggregates and a blocked
     running total; nothing is gathered into one task.
     """
-    # One small row per page, read three times below; parse the bodies once.
-    shared_root(responses.sparkSession)
-    landed = landed_pages(responses, src, with_items=False).select("page", "item_count", "has_next").checkpoint(eager=True)
     start = (
         responses.agg(F.min("page").alias("f"))
         if first_page is None
@@ -409,9 +411,12 @@ def take_pages(
         # ``start`` holds exactly one row, so broadcasting it is size-safe.
         return df.withColumn("__k", F.lit(1)).join(F.broadcast(start), "__k").drop("__k")
 
+    if max_pages is not None:  # bodies of later pages need no parsing
+        responses = with_start(responses).where(F.col("page") < F.col("f") + F.lit(max_pages)).drop("f")
+    # One small row per page, read three times below; parse the bodies once.
+    shared_root(responses.sparkSession)
+    landed = landed_pages(responses, src, with_items=False).select("page", "item_count", "has_next").checkpoint(eager=True)
     from_start = with_start(landed).where(F.col("page") >= F.col("f"))
-    if max_pages is not None:
-        from_start = from_start.where(F.col("page") < F.col("f") + F.lit(max_pages))
     candidates = from_start.select((F.col("page") + 1).alias("page")).unionByName(start.select(F.col("f").alias("page")))
     gap = candidates.join(from_start.select("page"), "page", "left_anti").agg(F.min("page").alias("gap")).withColumn("__k", F.lit(1))
     run = from_start.withColumn("__k", F.lit(1)).join(F.broadcast(gap), "__k").where(F.col("page") < F.col("gap")).drop("__k")

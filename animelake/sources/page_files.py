@@ -72,7 +72,7 @@ def read_page_files(spark: SparkSession, folder: str, prefix: str, schema: Struc
 
     A file that is not a whole JSON array raises an error when it is read.
     """
-    files = spark.read.option("wholetext", "true").text(f"{folder.rstrip('/')}/{prefix}*.json").select(
+    files = spark.read.text(f"{folder.rstrip('/')}/{prefix}*.json", wholetext=True).select(
         "value", F.col("_metadata.file_name").alias("file_name")
     )
     page = F.regexp_extract("file_name", f"^\\Q{prefix}\\E([0-9]+)\\.json$", 1).cast("int")

@@ -3,8 +3,8 @@
 Two dialects, each defined once and shared by writer, reader and table:
 
 * **bare**: no quoting at all.  A value holding a tab, newline or carriage
-  return cannot be represented, so such rows are refused (see
-  :func:`split_bare_safe`).  Empty strings read back as null.
+  return, or one that is the null marker itself, cannot be represented, so such
+  rows are refused (see :func:`split_bare_safe`).  Empty strings read back as null.
 * **quoted**: every field quoted, backslash as the escape character.  Every
   text value survives, including tabs and line breaks.
 
@@ -33,11 +33,11 @@ QUOTED_READ = {**_COMMON, "quote": '"', "escape": "\\", "charToEscapeQuoteEscapi
 
 
 def split_bare_safe(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows the bare dialect can hold, rows with a tab, newline or carriage return in a text value)."""
+    """(rows the bare dialect can hold, rows with a text value that holds a tab or line break or is the null marker)."""
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     bad = F.lit(False)
     for c in text:
-        bad = bad | F.coalesce(F.col(c).rlike("[\\t\\n\\r]"), F.lit(False))
+        bad = bad | F.coalesce(F.col(c).rlike("[\\t\\n\\r]") | (F.col(c) == _COMMON["nullValue"]), F.lit(False))
     return df.where(~bad), df.where(bad)
 
 

@@ -89,3 +89,12 @@ def test_entry_check_lists_every_broken_rule(spark):
         2: (True, []),
         4: (True, []),
     }
+
+
+def test_scores_must_be_whole_tenths(spark):
+    scores = {1: 8.1, 2: 8.10000001, 3: 0.3, 4: 100.0, 5: 100.1, 6: None, 7: 1e-19, 8: float("nan")}
+    rows = pad_to(
+        spark.createDataFrame([(i, i, "add", s) for i, s in scores.items()], "change_id long, id long, action string, score double"),
+        [(f.name, f.dataType.simpleString()) for f in CHANGES_SCHEMA.fields],
+    )
+    assert {r.change_id for r in K.entry_violations(rows).collect() if "score" in r.violations} == {2, 5, 7, 8}

@@ -47,6 +47,9 @@ def test_page_files_for_empty_pages_and_broken_files(spark, scratch_dir):
         assert file.read() == "[]"
     assert [tuple(r) for r in read_page_files(spark, scratch_dir, "p_", schema).collect()] == [(2, 0, 7)]
     with open(f"{scratch_dir}/p_3.json", "w") as file:
+        json.dump([{"id": 1}, {"id": 5}], file, indent=2)
+    assert [tuple(r) for r in read_page_files(spark, scratch_dir, "p_", schema).collect()] == [(2, 0, 7), (3, 0, 1), (3, 1, 5)]
+    with open(f"{scratch_dir}/p_4.json", "w") as file:
         file.write('[{"id": 1}, {"id"')
     with pytest.raises(Exception, match="not a JSON array"):
         read_page_files(spark, scratch_dir, "p_", schema).collect()

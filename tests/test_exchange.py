@@ -144,3 +144,10 @@ def test_changed_titles_per_day_within_bounds(spark, sf001):
     for d, (titles, n) in got.items():
         assert n == len(changes[d])
         assert abs(titles - len(ids[d])) <= 0.05 * len(ids[d])
+
+
+def test_text_that_is_the_null_marker_is_quarantined(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "\\N"), (2, None), (3, "\\n")], "id long, title string")
+    back = X.export_bare_warehouse(spark, rows, scratch_dir, "null_marker_case")
+    assert sorted(map(tuple, back.collect())) == [(2, None), (3, "\\n")]
+    assert [tuple(r) for r in spark.read.json(latest_version(spark, f"{scratch_dir}/quarantine")).collect()] == [(1, "\\N")]

@@ -30,3 +30,26 @@ def test_first_valid_wins_and_null_keys_stand_alone(spark):
         (3, 0): "invalid",
         (3, 1): "kept",
     }
+
+
+def test_the_join_is_split_at_a_frequent_key(spark):
+    """Most records share one id; adaptive execution must deal them to several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 5 > 0, 7).otherwise(F.col("id") % 9000).alias("k"), "id", (F.col("id") > 9).alias("ok"))
+        labelled = label_first_valid(rows, F.col("k"), F.col("ok"), ["id"])
+        assert labelled.where("label = 'kept'").select("k").distinct().count() == rows.where("ok").select("k").distinct().count()
+        labelled.collect()
+        assert "SortMergeJoin(skew=true)" in labelled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
