@@ -22,7 +22,7 @@ from animelake.operators.ranking import top_n_per_group
 from animelake.sources.tables import written_once
 
 #: Thresholds of the steps as (numerator, denominator); the last one is met by any shared label.
-THRESHOLDS = [(3, 4), (1, 2), (1, 3), (0, 1)]
+THRESHOLDS = [(1, 2), (1, 4), (0, 1)]
 
 
 def _rarest(numerator: int, denominator: int) -> Column:
@@ -33,29 +33,35 @@ def _rarest(numerator: int, denominator: int) -> Column:
 
 
 def _sets_with_ids(items: DataFrame, ids: int) -> DataFrame:
-    """Distinct label sets: ``set_id``, ``ids`` (the smallest of its items) and ``labels``, rarest first."""
-    smallest = top_n_per_group(items, "labels", [F.col("id")], ids).groupBy("labels").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    """Distinct label sets: ``set_id``, ``key`` (the labels), ``ids`` (the smallest of its items) and ``labels``, numbers that rise with how common a label is."""
+    smallest = top_n_per_group(items, "key", [F.col("id")], ids).groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     sets = written_once(smallest.withColumn("set_id", F.monotonically_increasing_id()), "label-sets")
-    entries = sets.select("set_id", "ids", F.explode("labels").alias("label"))
-    counts = written_once(entries.groupBy("label").agg(F.count("*").alias("sets")), "label-counts")
-    by_rarity = F.array_sort(F.collect_list(F.struct("sets", "label")))["label"]
-    return written_once(entries.join(counts, "label").groupBy("set_id").agg(F.first("ids").alias("ids"), by_rarity.alias("labels")), "ordered-label-sets")
+    entries = sets.select("set_id", F.explode("key").alias("label"))
+    by_rarity = entries.groupBy("label").agg(F.count("*").alias("sets")).orderBy("sets", "label")
+    numbers = written_once(by_rarity.select("label", F.monotonically_increasing_id().alias("number")), "label-numbers")
+    numbered = entries.join(numbers, "label").groupBy("set_id").agg(F.array_sort(F.collect_list("number")).alias("labels"))
+    return written_once(sets.join(numbered, "set_id"), "numbered-label-sets")
 
 
 def _similar(asking: DataFrame, sets: DataFrame, numerator: int, denominator: int) -> DataFrame:
     """(asked, ids, similarity) of all sets at or above the threshold for each set of ``asking``."""
     rarest = _rarest(numerator, denominator)
-    own = asking.select(F.col("set_id").alias("asked"), F.col("labels").alias("own"), rarest.alias("own_rarest"))
-    own = own.withColumn("label", F.explode("own_rarest"))
-    other = sets.select("ids", "labels", rarest.alias("rarest")).withColumn("label", F.explode("rarest"))
-    near = F.size("own") * numerator <= F.size("labels") * denominator
-    near = near & (F.size("labels") * numerator <= F.size("own") * denominator)
-    # A pair that shares several of them counts at the first.
-    met_first = F.element_at(F.array_intersect("own_rarest", "rarest"), 1) == F.col("label")
-    shared = F.size(F.array_intersect("own", "labels"))
-    pairs = own.join(other, "label").where(near & met_first).withColumn("shared", shared)
-    pairs = pairs.withColumn("all", F.size("own") + F.size("labels") - F.col("shared"))
-    return pairs.where(F.col("shared") * denominator >= F.col("all") * numerator).select("asked", "ids", (F.col("shared") / F.col("all")).alias("similarity"))
+    own = asking.select(F.col("set_id").alias("asked"), F.col("labels").alias("own"), F.posexplode(rarest).alias("own_at", "label"))
+    # Few small rows take long to compare, so they are dealt over all cores.
+    dealt = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
+    other = dealt.select("ids", "labels", F.posexplode(rarest).alias("at", "label"))
+    sizes = F.size("own") + F.size("labels")
+
+    def reached(shared: Column) -> Column:
+        return shared * denominator >= (sizes - shared) * numerator
+
+    # If this is the rarest label that both have, they share at most it and what follows it in either.
+    at_most = F.least(F.size("own") - F.col("own_at"), F.size("labels") - F.col("at"))
+    pairs = own.join(other, "label").where(reached(at_most)).withColumn("both", F.array_intersect("own", "labels"))
+    # A pair that meets at several labels counts at the first.
+    shared = F.size("both")
+    pairs = pairs.where((F.col("both")[0] == F.col("label")) & reached(shared))
+    return pairs.select("asked", "ids", (shared / (sizes - shared)).alias("similarity"))
 
 
 def most_similar(items: DataFrame, asked: DataFrame, k: int) -> DataFrame:
@@ -65,10 +71,10 @@ def most_similar(items: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     has ``id``.  Items without labels have no similarity to any other, and an
     asked id that is null, unknown or without labels gives no rows.
     """
-    labelled = items.where(F.size("labels") > 0).select("id", F.array_sort("labels").alias("labels"))
+    labelled = items.where(F.size("labels") > 0).select("id", F.array_sort("labels").alias("key"))
     sets = _sets_with_ids(labelled, k + 1)
-    wanted = labelled.join(asked.select("id").distinct(), "id").withColumnRenamed("labels", "key")
-    wanted = written_once(wanted.join(sets.select("set_id", F.array_sort("labels").alias("key")), "key").select("id", "set_id"), "asked-items")
+    wanted = labelled.join(asked.select("id").distinct(), "id").join(sets.select("set_id", "key"), "key")
+    wanted = written_once(wanted.select("id", "set_id"), "asked-items")
     asking = written_once(sets.join(wanted.select("set_id").distinct(), "set_id"), "asked-sets")
     full = F.size("ids") > k
     best = [asking.where(full).select(F.col("set_id").alias("asked"), F.explode("ids").alias("related_id"), F.lit(1.0).alias("similarity"))]
