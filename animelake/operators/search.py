@@ -2,8 +2,7 @@
 
 Each title is indexed by its 1-, 2- and 3-character substrings ("grams").
 A query of up to three characters is itself a gram, so its matches are
-exactly the index rows of that gram.  A longer query probes the
-index with its rarest trigram and each candidate is verified with a literal
+exactly the titles with that gram.  A longer query probes an index with its rarest trigram and each candidate is verified with a literal
 ``contains``.  Everything is an equi-join on the gram, so no query is
 compared with every title.
 
@@ -50,21 +49,16 @@ def gram_index(titles: DataFrame, key: str, text: str) -> DataFrame:
     return pos.select(F.col(key), F.explode(F.array(*cut)).alias("gram")).where(F.col("gram").isNotNull())
 
 
-def match_queries(titles: DataFrame, key: str, text: str, queries: DataFrame) -> DataFrame:
-    """(q, key) for every distinct lower-cased query ``q`` and every row whose lower-cased text contains it.
+def _short(queries: DataFrame) -> DataFrame:
+    return queries.where((F.length("q") > 0) & (F.length("q") <= GRAM))
 
-    The empty query matches every row, including rows whose text is null.
-    Only grams some query probes are kept in the index, so its size follows
-    the queries' text, not every substring of every title.
-    """
-    shared_root(titles.sparkSession)
-    qs = queries.select("q").distinct()
-    short = qs.where((F.length("q") > 0) & (F.length("q") <= GRAM)).select("q", F.col("q").alias("gram"))
-    probes = qs.where(F.length("q") > GRAM).select("q", F.explode(F.array_distinct(_grams(F.col("q"), GRAM))).alias("gram"))
-    needed = short.select("gram").unionByName(probes.select("gram")).distinct()
-    # Read three times below (frequencies, short and long probes), so computed once.
-    index = gram_index(titles, key, text).join(needed, "gram", "left_semi").checkpoint(eager=True)
 
+def _long_matches(titles: DataFrame, key: str, text: str, queries: DataFrame) -> DataFrame:
+    """(q, key) of the queries longer than a gram; only grams that they probe are kept in the index."""
+    shared_root(titles.sparkSession)
+    probes = queries.where(F.length("q") > GRAM).select("q", F.explode(F.array_distinct(_grams(F.col("q"), GRAM))).alias("gram"))
+    # Read twice below (frequencies and probes), so computed once.
+    index = gram_index(titles, key, text).join(probes.select("gram").distinct(), "gram", "left_semi").checkpoint(eager=True)
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     rarest = (
         probes.join(freq, "gram", "left")
@@ -72,16 +66,43 @@ def match_queries(titles: DataFrame, key: str, text: str, queries: DataFrame) ->
         .groupBy("q")
         .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
     )
-    short_matches = short.join(index, "gram").select("q", key)
-    candidates = rarest.join(index, "gram").select("q", key)
+    candidates = rarest.join(index, "gram").select("q", key).distinct()
     lowered = titles.select(F.col(key), F.lower(F.col(text)).alias("__t"))
-    long_matches = candidates.join(lowered, key).where(F.contains(F.col("__t"), F.col("q"))).select("q", key)
+    return candidates.join(lowered, key).where(F.contains(F.col("__t"), F.col("q"))).select("q", key)
+
+
+def _grams_of_titles(titles: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, q) for every different gram of a text, each once."""
+    low = titles.where(F.col(text).isNotNull()).select(key, F.lower(F.col(text)).alias("__t"))
+    cuts = [_grams(F.col("__t"), n) for n in range(1, GRAM + 1)]
+    return low.select(key, F.explode(F.array_distinct(F.concat(*cuts))).alias("q"))
 
+
+def match_queries(titles: DataFrame, key: str, text: str, queries: DataFrame) -> DataFrame:
+    """(q, key) for every distinct lower-cased query ``q`` and every row whose lower-cased text contains it.
+
+    The empty query matches every row, including rows whose text is null.
+    """
+    qs = queries.select("q").distinct()
+    short_matches = _grams_of_titles(titles, key, text).join(_short(qs), "q", "left_semi").select("q", key)
     # At most one distinct empty query exists, so broadcasting it is size-safe and keeps
     # the whole table from hashing into the single partition of the constant key ''.
     empty = qs.where(F.length("q") == 0)
     everything = titles.select(F.lit("").alias("q"), F.col(key)).join(F.broadcast(empty), "q", "left_semi")
-    return short_matches.unionByName(long_matches).distinct().unionByName(everything)
+    return short_matches.unionByName(_long_matches(titles, key, text, qs)).unionByName(everything)
+
+
+def count_matches(titles: DataFrame, key: str, text: str, queries: DataFrame) -> DataFrame:
+    """(q, matches) for every distinct lower-cased query with a match.
+
+    Matches of short queries, which can be most of the table, are added up where
+    they are found; the empty query takes the number of rows.
+    """
+    qs = queries.select("q").distinct()
+    short = _grams_of_titles(titles, key, text).join(_short(qs), "q", "left_semi").groupBy("q").agg(F.count("*").alias("matches"))
+    long = _long_matches(titles, key, text, qs).groupBy("q").agg(F.count("*").alias("matches"))
+    everything = titles.agg(F.count("*").alias("matches")).select(F.lit("").alias("q"), "matches").where("matches > 0")
+    return short.unionByName(long).unionByName(everything.join(qs, "q", "left_semi"))
 
 
 def page_of_matches(

@@ -10,11 +10,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from animelake.functions.text import contains_literal
+from animelake.operators.guards import coerce_text
 from animelake.operators.keyed import latest_per_key, put_rows
 from animelake.operators.pages import paginate
-from animelake.operators.search import match_queries, page_of_matches
+from animelake.operators.search import count_matches, match_queries, page_of_matches
 from animelake.plans.anl_reports import genre_advanced_stats
 from animelake.schemas import ANL_COLUMNS, ANL_SCHEMA
 from animelake.session import fresh_dir, shared_root
@@ -56,8 +58,7 @@ def _searches(requests: DataFrame) -> DataFrame:
 def search_counts(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Per search request: matching titles and the number of ten-row pages they fill."""
     searches = _searches(requests)
-    matches = match_queries(catalog, "id", "title_english", searches)
-    totals = matches.groupBy("q").agg(F.count(F.lit(1)).alias("total_matches"))
+    totals = count_matches(catalog, "id", "title_english", searches).withColumnRenamed("matches", "total_matches")
     out = searches.join(totals, "q", "left").withColumn("total_matches", F.coalesce("total_matches", F.lit(0)))
     return out.select(
         "request_id",
@@ -285,8 +286,21 @@ SELECT change_id, len(violations) = 0 AS ok, violations FROM v
 
 
 def bulk_import(spark: SparkSession, table: DataFrame, csv_path: str) -> DataFrame:
-    """Put every row of a cleaned catalog CSV under its id; importing the same file again changes nothing."""
-    return put_rows(table, read_catalog_csv(spark, csv_path, ANL_SCHEMA), "id")
+    """Put every row of a folder of cleaned catalog CSV files under its id; importing the same files again changes nothing.
+
+    Values are read as text and turned into the catalog's types.  One that does not
+    fit, or a row without id, is an error when the result is written.
+    """
+    as_text = StructType([StructField(name, StringType()) for name in ANL_COLUMNS])
+    rows = coerce_text(read_catalog_csv(spark, csv_path, as_text), ANL_SCHEMA, strict=True)
+    missing = F.raise_error(F.lit("a row without id")).cast("bigint")
+    return put_rows(table, rows.withColumn("id", F.coalesce("id", missing)), "id")
+
+
+def write_csv_import(spark: SparkSession, table: DataFrame, csv_path: str, out_dir: str) -> DataFrame:
+    """Write the table after :func:`bulk_import` to ``out_dir``, a new folder, and return it; an error leaves the table as it was."""
+    bulk_import(spark, table, csv_path).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.schema(table.schema).parquet(out_dir)
 
 
 def list_page(catalog: DataFrame, q: str, page: int, size: int = PAGE_SIZE) -> DataFrame:

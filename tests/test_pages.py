@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from animelake.operators.keyed import pad_to, put_rows, union_batches
 from animelake.operators.pages import page_count, paginate
-from animelake.plans.catalog import bulk_import, list_page
-from animelake.schemas import ANL_SCHEMA
+from animelake.plans.catalog import bulk_import, list_page, write_csv_import
+from animelake.schemas import ANL_COLUMNS, ANL_SCHEMA
 from animelake.sources.records import write_catalog_csv
 
 
@@ -42,3 +42,14 @@ def test_put_rows_blanks_omitted_fields_and_bulk_import_is_idempotent(spark, scr
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.first().studio == 'quote " and, comma'
     assert union_batches(base, base).count() == 2
+
+
+@pytest.mark.parametrize("row", ["1,x", ",12"])
+def test_an_unfit_value_or_missing_id_fails_the_import(spark, scratch_dir, row):
+    identity, episodes = row.split(",")
+    with open(f"{scratch_dir}/saved.csv", "w", encoding="utf-8-sig") as file:
+        values = {"id": identity, "episodes": episodes}
+        file.write(",".join(ANL_COLUMNS) + "\n" + ",".join(values.get(c, "null") for c in ANL_COLUMNS) + "\n")
+    base = pad_to(spark.range(2), [(f.name, f.dataType.simpleString()) for f in ANL_SCHEMA.fields])
+    with pytest.raises(Exception, match="not a value of column episodes|a row without id"):
+        write_csv_import(spark, base, f"{scratch_dir}/saved.csv", f"{scratch_dir}/out").collect()
