@@ -5,10 +5,12 @@ rates chosen depart least from one copy each, measured by relative entropy, and
 stay within ``cap`` copies.  The solution is an exponential tilt: a document of
 ``x`` words has rate ``min(cap, exp(lambda * x))`` with one multiplier for its
 source, the root of that source's convex dual.  Sources share no documents, so
-the dual splits into one problem for each, and bisection solves all of them at
+the dual splits into one problem for each.  Newton's method solves all of them at
 once, each over its source's counts by size class (16 classes to a doubling, a
 few hundred at most).  The words taken never fall as the multiplier grows, so
-halving finds it for any sizes, also where most rates are at the cap.
+each step also narrows the range that holds the root.  A step that would leave
+the range, as happens where most rates are at the cap, halves it instead, and so
+does every third one.
 
 Rates become whole copies from the largest size class down: each class rounds
 its number of extra copies so as to make up for what larger ones missed, which
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from animelake.llm.storage import read_documents, stored
 from animelake.llm.words import word_count
 
-#: Halvings of the range that holds a multiplier; they use up the precision of a double.
-HALVINGS = 60
+#: Steps towards each multiplier; most need about six, and ten halvings are among them for the rest.
+STEPS = 30
 #: Documents of a size class that are ranked together at most, as a rule.
 RANKED_TOGETHER = 4096
 
@@ -61,7 +63,7 @@ def _total(classes: str, term: str) -> str:
     return f"aggregate({classes}, 0D, (sum, c) -> sum + {term})"
 
 
-def copy_rules(sized: DataFrame, targets: DataFrame, cap: int = 3) -> DataFrame:
+def copy_rules(sized: DataFrame, targets: DataFrame, cap: int = 3, steps: int = STEPS) -> DataFrame:
     """For each source and size class: ``copies`` of every document, and ``extra`` documents that get one more."""
     cells = sized.where("size > 0").groupBy("source", size_class(F.col("size")).alias("class")).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     mean = F.expr("words / n / sum(words * words / n) over (partition by source) * sum(words) over (partition by source)")
@@ -71,9 +73,18 @@ def copy_rules(sized: DataFrame, targets: DataFrame, cap: int = 3) -> DataFrame:
     taken = _total("classes", f"c.words * {rate}")
     by_source = by_source.withColumn("all_words", F.expr(_total("classes", "c.words"))).withColumn("least", F.expr("array_min(transform(classes, c -> c.x))"))
     # At these ends no rate is above target / all_words, and every rate is at the cap.
-    ends = f"named_struct('low', least(0D, ln(greatest(target / all_words, 1e-9D)) / least), 'high', ln({cap}D) / least)"
-    halved = f"transform(array((s.low + s.high) / 2), l -> if({taken} < target, named_struct('low', l, 'high', s.high), named_struct('low', s.low, 'high', l)))[0]"
-    solved = by_source.withColumn("l", F.expr(f"aggregate(sequence(1, {HALVINGS}), {ends}, (s, i) -> {halved}, s -> (s.low + s.high) / 2)"))
+    low, high = "least(0D, ln(greatest(target / all_words, 1e-9D)) / least)", f"ln({cap}D) / least"
+    start = f"named_struct('low', {low}, 'high', {high}, 'l', greatest({low}, least({high}, 0D)), 'best', 0D, 'miss', double('infinity'), 'ahead', 0D)"
+    slope = _total("classes", f"if(l * c.x < ln({cap}D), c.words * c.x * exp(l * c.x), 0D)")
+    # The words missing at the current multiplier and what a Newton step adds to it.
+    at = f"transform(array(s.l), l -> transform(array(target - {taken}), m -> named_struct('l', l, 'miss', m, 'next', l + try_divide(m, {slope})))[0])[0]"
+    low, high = "if(n.miss > 0, n.l, s.low)", "if(n.miss > 0, s.high, n.l)"
+    better = "abs(n.miss) < s.miss"
+    # Newton's step is taken from the best multiplier so far, which a halving may not be.
+    ahead = f"if({better}, n.next, s.ahead)"
+    following = f"if(i % 3 > 0 and {ahead} > {low} and {ahead} < {high}, {ahead}, ({low} + {high}) / 2)"
+    step = f"named_struct('low', {low}, 'high', {high}, 'l', {following}, 'best', if({better}, n.l, s.best), 'miss', if({better}, abs(n.miss), s.miss), 'ahead', {ahead})"
+    solved = by_source.withColumn("l", F.expr(f"aggregate(sequence(1, {steps}), {start}, (s, i) -> transform(array({at}), n -> {step})[0], s -> s.best)"))
     want = f"(c.words * if(target >= {cap}D * all_words, {cap}D, {rate}) + s.missed)"
     whole = f"cast(least({cap}, floor({rate})) as int)"
     whole = f"if(target >= {cap}D * all_words, {cap}, {whole})"

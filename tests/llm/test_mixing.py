@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from animelake.llm.mixing import mix_documents, mixed_sizes, weighted_targets
+from animelake.llm.mixing import copy_rules, mix_documents, mixed_sizes, size_class, weighted_targets
 
 
 def fair_targets(sizes, cap=3):
@@ -56,3 +57,16 @@ def test_odd_rows(odd_documents, no_documents):
     assert len(mix) == odd_documents.count() and {r.doc_id: r["size"] for r in mix}[0] == 0
     assert mix_documents(odd_documents).columns == odd_documents.columns
     assert mixed_sizes(no_documents).count() == mix_documents(no_documents).count() == 0
+
+
+def test_a_dozen_steps_settle_multipliers_far_below_their_range(spark):
+    """The shortest document sets the range and the long ones the root, so halving alone would still be far off."""
+    draw = random.Random(2)
+    sized = spark.createDataFrame([(i, draw.choice([1, 400, 700, 5000]), "ab"[i % 3 > 0]) for i in range(6000)], "doc_id long, size long, source string")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
+    goals = {r.source: r.source_size * (0.6 if r.source == "a" else 1.3) for r in totals}
+    rules = copy_rules(sized, spark.createDataFrame(list(goals.items()), "source string, target double"), steps=12)
+    mean = sized.groupBy(F.col("source").alias("of"), size_class(F.col("size")).alias("in")).agg(F.avg("size").alias("mean"))
+    taken = rules.join(mean, (F.col("of") == F.col("source")) & (F.col("in") == F.col("class"))).groupBy("source")
+    for row in taken.agg(F.sum(F.expr("(n * copies + extra) * mean")).alias("words")).collect():
+        assert row.words == pytest.approx(goals[row.source], rel=0.005)
