@@ -10,11 +10,12 @@ never the texts again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from animelake.llm.storage import read_documents
+from animelake.llm.storage import read_documents, stored
 from animelake.llm.words import WHITE_SPACE, words
 
 SYMBOLS = "#*$%&|<>"
@@ -116,7 +117,13 @@ def ablation(ledger: DataFrame, version: str) -> DataFrame:
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The rule ledger of all documents with the verdicts of the base policy and of version v1."""
-    verdicts = rule_ledger(read_documents(spark, folder)).withColumn("base_failed", ~passes("base")).withColumn("kept", passes("v1"))
+    """The rule ledger of all documents with the verdicts of the base policy and of version v1.
+
+    The ledger is stored once; verdicts and the cost of each rule, a table of its own, are read from it.
+    """
+    ledger = stored(rule_ledger(read_documents(spark, folder)), "quality-ledger")
+    costs = [ablation(ledger, version).withColumn("policy", F.lit(version)) for version in POLICIES]
+    stored(reduce(DataFrame.unionByName, costs), "quality-rule-costs")
+    verdicts = ledger.withColumn("base_failed", ~passes("base")).withColumn("kept", passes("v1"))
     measured = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *measured, "base_failed", "kept", "failures")
