@@ -169,13 +169,15 @@ def repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; ``n_chars``, if there is one, follows.
 
-    Every row stays, even if no line of it does.
+    Every row stays, even if no line of it does, and so do all other columns,
+    whatever their names.  Rows with a null id or text stay as they are.
     """
-    repeats = repeated_lines(docs, near_words).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("gone"))
-    kept = F.expr("array_join(filter(split(text, '\\n'), (l, i) -> not array_contains(gone, i)), '\\n')")
-    rows = docs.join(repeats, F.col("doc_id") == F.col("of"), "left").withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept))
+    repeats = repeated_lines(docs, near_words).groupBy(F.col("doc_id").alias("repeats of")).agg(F.collect_set("line").alias("repeated lines"))
+    gone = F.col("repeated lines")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    rows = docs.join(repeats, F.col("doc_id") == F.col("repeats of"), "left").withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        rows = rows.withColumn("n_chars", F.when(gone.isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return rows.select(docs.columns)
 
 

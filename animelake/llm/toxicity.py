@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -39,12 +40,19 @@ IDENTITY_TERMS = (
     ("immigrants", "natives", "refugees", "citizens"),
     ("old", "young"),
     ("deaf", "blind", "disabled"),
+    ("frauen", "männer"),
+    ("christen", "muslime", "juden"),
+    ("femmes", "hommes"),
+    ("chrétiens", "musulmans", "juifs"),
+    ("mujeres", "hombres"),
+    ("cristianos", "musulmanes", "judíos"),
 )
 STEM_LENGTHS = (4, 5, 6)
 #: Words whose features a task remembers at most.
 REMEMBERED_WORDS = 500_000
 
 _WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
 def next_terms(groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> dict[str, str]:
@@ -62,6 +70,19 @@ def words_of(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
+def with_swapped_sentence(text: str | None, swaps: dict[str, str]) -> set[str] | None:
+    """The words of a text after the first sentence whose swapped identity terms make a difference; None without one."""
+    sentences = [words_of(sentence) for sentence in _SENTENCE_END.split(text or "")]
+    holding = Counter(word for words in sentences for word in words)
+    for words in sentences:
+        named = words & swaps.keys()
+        new = {swaps[word] for word in named}
+        gone = {word for word in named - new if holding[word] == 1}
+        if gone or new - holding.keys():
+            return (holding.keys() - gone) | new
+    return None
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights by feature hash; ``score`` is the estimated probability that a text is toxic."""
@@ -140,7 +161,7 @@ def train_toxicity(
     ``per_class`` bounds the documents of either class that are read for the
     fit and ``max_features`` the features that it weighs, which also never
     outnumber the rarer class, so that few labels give a simple model.  Labels that are null
-    or belong to no document are ignored.  Without labelled documents of both
+    or belong to no document are ignored, and a document labelled both ways counts once for each.  Without labelled documents of both
     classes the score of every text is the share of toxic labels, or 0 without any.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)").distinct()
@@ -181,8 +202,9 @@ def train_toxicity(
             return sorted({f for w in words for f in word_features(w) if f in held})
 
         for batch in batches:
-            words = [words_of(t.as_py()) for t in batch.column(1)]
-            own, other = ([kept(w) for w in words], [kept({swaps.get(x, x) for x in w}) if w & swaps.keys() else None for w in words])
+            texts = batch.column(1).to_pylist()
+            own, swapped = [kept(words_of(text)) for text in texts], [with_swapped_sentence(text, swaps) for text in texts]
+            other = [None if words is None else kept(words) for words in swapped]
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, kind), pa.array(other, kind)], ["toxic", "own", "other"])
 

@@ -26,6 +26,8 @@ def test_cutting_lines_keeps_every_row(odd_documents, no_documents):
     texts = {r.doc_id: r.text for r in cut.collect()}
     assert texts[8] == "one\n\n" and texts[4] == "" and texts[3] == "word" and texts[0] is None
     assert drop_repeated_lines(no_documents).count() == 0
+    named = odd_documents.selectExpr("*", "'kept' AS gone", "'kept' AS of")
+    assert {(r.gone, r.of) for r in drop_repeated_lines(named).collect()} == {("kept", "kept")}
 
 
 def test_passages_inside_lines_are_found(spark, odd_documents, no_documents):

@@ -1,6 +1,6 @@
 import random
 
-from animelake.llm.toxicity import drop_toxic, fit_weights, score_toxicity, train_toxicity, word_features
+from animelake.llm.toxicity import drop_toxic, fit_weights, score_toxicity, train_toxicity, with_swapped_sentence, word_features
 
 # Invented sentences; "vile" and "rotten" stand for abuse, and one group is named more often beside it.
 FILLER = "river stone window garden table paper morning bridge cloud lamp".split()
@@ -30,6 +30,13 @@ def test_held_out_accuracy_and_neutral_mentions(spark):
     assert abs(score(neutral[0]) - score(neutral[1])) < 0.3 * abs(plain(neutral[0]) - plain(neutral[1]))
 
 
+def test_one_sentence_is_swapped_at_a_time():
+    swaps = {"women": "men", "men": "women"}
+    assert with_swapped_sentence("Women sing. The men cook!", swaps) == {"men", "sing", "the", "cook"}
+    assert with_swapped_sentence("women and men sing\nwomen cook", swaps) is None
+    assert with_swapped_sentence("They sing", swaps) is with_swapped_sentence(None, swaps) is None
+
+
 def test_penalty_evens_out_identity_terms():
     a, b, bad = (word_features(w)[0] for w in ("muslims", "jews", "vile"))
     rows = [(1, [a, bad], [b, bad])] * 8 + [(0, [a], [b])] * 2 + [(0, [b], [a])] * 8 + [(1, [b, bad], [a, bad])] * 2
