@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from animelake.llm.line_dedup import drop_repeated_lines, repeated_lines, within_one_word
-from animelake.llm.passages import _links, repeated_passages
+from animelake.llm.passages import _originals, _paragraphs, hashed_words, paragraph_starts, repeated_passages, shingle_hashes
 from animelake.llm.quotations import reply_order
 
 
@@ -99,11 +101,45 @@ def test_reply_order(spark):
     }
 
 
-def test_groups_of_a_crowded_band_are_linked(spark):
-    rows = []
-    for group in range(40):
-        shared = [1, *range(100 * group + 10, 100 * group + 22)]
-        rows += [((2 * group + k, 0), [*shared, 100 * group + 50 + k], 7) for k in range(2)]
-    paragraphs = spark.createDataFrame(rows, "at struct<doc_id:bigint,start:int>, shingles array<int>, band long")
-    found = {(min(r.a.doc_id, r.b.doc_id), max(r.a.doc_id, r.b.doc_id)) for r in _links(paragraphs, 0.8, 18).collect()}
-    assert found == {(2 * group, 2 * group + 1) for group in range(40)}
+def test_similar_lines_of_crowded_bands_equal_brute_force(spark):
+    # Notices share some of their words, so bands hold over a hundred lines, some of several clusters; edits of a
+    # notice are similar to it, but not to each other.
+    draw = random.Random(11)
+    invent = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    common = invent(15)
+    lines = []
+    for _ in range(4):
+        notice = [*common, *invent(35)]
+        lines.append(notice)
+        for _ in range(149):
+            k = draw.randrange(50)
+            lines.append([*notice[:k], *invent(1), *notice[k + 1 :]])
+    draw.shuffle(lines)
+    sets = [{tuple(line[k : k + 5]) for k in range(46)} for line in lines]
+    first = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and first[a] != first[b]:
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    originals = _originals(docs, _paragraphs(docs, 100, 32), 0.8).collect()
+    found = {r.first.doc_id for r in originals}
+    wanted = {k: f for k, f in enumerate(first) if first.count(f) > 1}
+    assert len(wanted) > 500 and len(originals) >= 0.99 * len(wanted) and found == set(wanted.values())
+
+
+def test_words_and_paragraph_starts_equal_a_plain_version():
+    draw = random.Random(12)
+    texts = ["".join(draw.choices("ab \n", k=draw.choice([0, 1, 30, 400, 3000]))).encode() for _ in range(60)]
+    edges = np.cumsum([0, *map(len, texts)])
+    places, hashes = hashed_words(b"".join(texts), edges)
+    words = [w for text in texts for w in text.split()]
+    assert len(places) == len(words) == len(hashes) and len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+    starts = np.searchsorted(places, edges)
+    shingles, wanted = shingle_hashes(np.random.default_rng(1).integers(0, 1 << 63, len(words)).astype(np.uint64)), set()
+    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+        usable = shingles[a : max(b - 17, a)]
+        for k in range(max(len(usable) - 31, 1) if len(usable) else 0):
+            wanted.add(a + k + int(np.argmin(usable[k : k + 32])))
+    assert set(paragraph_starts(shingles, starts, 18, 32).tolist()) == wanted
