@@ -24,11 +24,13 @@ def page_texts(records: DataFrame, columns: list[str], pages: DataFrame | None =
     Pages listed in ``pages`` that have no record get an empty array.
     """
     as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    filled = records.groupBy("page").agg(F.array_sort(F.collect_list(F.struct("pos", as_json.alias("j")))).alias("r"))
-    texts = filled.select("page", F.concat(F.lit("["), F.array_join(F.transform("r", lambda x: x["j"]), ","), F.lit("]")).alias("text"))
-    if pages is None:
-        return texts
-    return pages.select("page").distinct().join(texts, "page", "left").select("page", F.coalesce("text", F.lit("[]")).alias("text"))
+    entries = records.select("page", F.struct("pos", as_json.alias("j")).alias("r"))
+    if pages is not None:
+        # A listed page adds an entry without a record, which the list leaves out.  So no finished text takes part in a
+        # join, where it could be broadcast.
+        entries = entries.unionByName(pages.select("page"), allowMissingColumns=True)
+    filled = entries.groupBy("page").agg(F.array_sort(F.collect_list("r")).alias("r"))
+    return filled.select("page", F.concat(F.lit("["), F.array_join(F.transform("r", lambda x: x["j"]), ","), F.lit("]")).alias("text"))
 
 
 def _writer(folder: str, prefix: str):

@@ -10,7 +10,7 @@ from animelake.functions import jsontypes as J
 from animelake.plans.anl_reports import avg_score_by_studio
 from animelake.plans.batches import write_report
 from animelake.plans.ingest import MAL_SOURCE, landed_pages, raw_records
-from animelake.sources.page_files import read_page_files, write_page_files
+from animelake.sources.page_files import page_texts, read_page_files, write_page_files
 from animelake.sources.records import read_json_records, write_json_records
 
 
@@ -55,6 +55,14 @@ def test_page_files_for_empty_pages_and_broken_files(spark, scratch_dir):
         read_page_files(spark, scratch_dir, "p_", schema).collect()
 
 
+def test_page_texts_are_never_joined(spark):
+    # A join with the finished texts could send all of them to the driver.
+    records = spark.createDataFrame([(2, 1, 8), (2, 0, 7)], "page int, pos int, id int")
+    texts = page_texts(records, ["id"], spark.createDataFrame([(1,), (2,), (2,)], "page int"))
+    assert "Join" not in texts._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, texts.collect())) == [(1, "[]"), (2, '[{"id":7},{"id":8}]')]
+
+
 def test_row_counts_and_indented_arrays(spark, scratch_dir):
     report = spark.createDataFrame([("two\nlines", 1), ("x", 2)], "title string, n int")
     assert write_report(report, f"{scratch_dir}/report") == 2
