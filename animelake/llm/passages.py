@@ -4,8 +4,9 @@ Every line of five words or more is a paragraph.  Lines of equal wording share a
 hash.  Lines that are similar as a whole meet in one of several MinHash bands,
 each is compared with the leading members of its bands, and the exact Jaccard
 similarity of their shingles decides.  So work grows with the lines, not with
-the pairs in a band, however common a band is.  Connected lines form a cluster
-whose earliest member stays.
+the pairs in a band, however common a band is.  Where leaders cannot tell whether
+two lines of a band are similar, their rarest shingles bring them together.
+Connected lines form a cluster whose earliest member stays.
 
 But a copied passage often sits in the midst of a line, so further paragraphs are
 not taken from the layout.  They are runs of ``length`` words that start where the
@@ -25,7 +26,7 @@ Texts are cut into words, hashed and searched in whole runs of documents at once
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK, MARGIN = 1024, 64
 #: Bands of a line and the least hashes in each.  Of lines with a similarity of 0.8, 99 in 100 share a band.
 BANDS, ROWS = 5, 2
-#: How often the members of a band that no leader was similar to choose a new one.
+#: How often the members of a band choose a leader, each time among those that none was similar to.
 ROUNDS = 4
 #: Bytes of text that are hashed at a time, and of the documents that are searched at a time.
 PIECE, RUN = 1 << 18, 1 << 21
@@ -223,7 +224,7 @@ def _paragraphs(docs: DataFrame, length: int, spacing: int) -> DataFrame:
 
 
 def _line_shingles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and all ``shingles`` of the lines that have any."""
+    """``doc_id``, ``start`` and all ``shingles``, as 32-bit hashes, of the lines that have any."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,19 +234,50 @@ def _line_shingles(docs: DataFrame) -> DataFrame:
                 sizes = ends - starts - SHINGLE + 1
                 upto = np.concatenate([[0], np.cumsum(sizes)])
                 own = shingles[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
-                sets = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(own.view(np.int64)))
+                sets = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(own.astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*_places(words, starts), sets], ["doc_id", "start", "shingles"])
 
-    return _texts(docs).mapInArrow(cut, "doc_id long, start int, shingles array<long>")
+    return _texts(docs).mapInArrow(cut, "doc_id long, start int, shingles array<int>")
+
+
+def _with_overlap(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs ``wording``, ``leader`` with the number of shingles that both have (``shared``) and that either has (``all``)."""
+    pairs = pairs.join(compared.withColumnRenamed("shingles", "x"), "wording").join(compared.select(F.col("wording").alias("leader"), F.col("shingles").alias("y")), "leader")
+    pairs = pairs.select("wording", "leader", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+    return pairs.select("wording", "leader", "shared", (F.col("sizes") - F.col("shared")).alias("all"))
+
+
+def _links_by_rare_shingles(compared: DataFrame, unsettled: DataFrame, similarity: float) -> DataFrame:
+    """Links ``wording``, ``leader`` of all similar lines of ``unsettled`` of which at least one is ``open``.
+
+    Of ``n`` shingles, similar lines share at least ``similarity * n``, so they share one of the ``n`` less that many,
+    plus one, that are rarest in either.
+    """
+    each = compared.join(unsettled, "wording").select("wording", "open", F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    ranked = counted.groupBy("wording", "open").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked")).withColumn("size", F.size("ranked"))
+    rarest = F.slice("ranked", 1, F.col("size") - F.ceil(F.col("size") * similarity - 1e-6).cast("int") + 1)
+    # At the first shingle that both have, they share at most it and what follows it in either.
+    entries = ranked.select("wording", "open", "size", F.posexplode(rarest).alias("at", "entry")).where("entry.n > 1")
+    entries = stored(entries.select("wording", "open", "size", (F.col("size") - F.col("at")).alias("left"), "entry.shingle"), "rare-shingles")
+    others = entries.select(F.col("wording").alias("leader"), F.col("open").alias("other_open"), F.col("size").alias("other_size"), F.col("left").alias("other_left"), "shingle")
+    met = entries.where("open").join(others, "shingle").where("wording != leader and (not other_open or wording > leader)")
+    enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = stored(met.where(F.least("left", "other_left") >= enough).select("wording", "leader").distinct(), "line-pairs")
+    return _with_overlap(pairs, compared).where(F.col("shared") >= similarity * F.col("all")).select("wording", "leader")
 
 
 def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Links ``wording``, ``leader`` between wordings of ``lines`` that share a band and are similar.
+    """Links ``wording``, ``leader`` that connect all wordings of ``lines`` that share a band and are similar.
 
     Each line is compared with the leader of every band that it is in: the member
     whose shingles are the most common among all such lines.  That is the text that
     others are edits of, as edits bring rare shingles.
     Members that are not similar to it choose a leader among themselves next.
+
+    Two lines stay unsettled if no leader was similar to either, or if one was only
+    to the first.  The second then has at most twice the distance of similar lines
+    to that leader, as distances obey the triangle inequality.
     """
     keyed = lines.select("wording", F.explode("bands").alias("band"))
     sizes = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
@@ -262,19 +294,26 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> Data
     company = stored(each.join(common, "shingle").groupBy("wording").agg(F.sum("n").alias("company")), "company")
     members = met.join(company, "wording", "left").select("wording", F.coalesce("company", F.lit(0)).alias("company"), F.explode("met").alias("band"))
     compared = compared.drop("most")
-    links = None
+    links, unsettled = [], []
     for _ in range(ROUNDS):
         leaders = members.groupBy("band").agg(F.max(F.struct("company", "wording")).alias("leader"), F.count("*").alias("n")).where("n > 1")
         near = members.join(stored(leaders.select("band", F.col("leader.wording").alias("leader")), "band-leaders"), "band").where("wording != leader")
-        pairs = stored(near.select("wording", "leader").distinct(), "line-pairs")
-        pairs = pairs.join(compared.withColumnRenamed("shingles", "x"), "wording").join(compared.select(F.col("wording").alias("leader"), F.col("shingles").alias("y")), "leader")
-        shared = F.size(F.array_intersect("x", "y"))
-        similar = stored(pairs.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("wording", "leader"), "similar-lines")
-        links = similar if links is None else links.union(similar)
+        pairs = _with_overlap(stored(near.select("wording", "leader").distinct(), "line-pairs"), compared).where(F.col("shared") >= (2 * similarity - 1) * F.col("all") - 1e-6)
+        pairs = stored(pairs.select("wording", "leader", (F.col("shared") >= similarity * F.col("all")).alias("similar")), "similar-lines")
+        similar = pairs.where("similar").select("wording", "leader")
+        links.append(similar)
+        # Only leaders with similar lines and others around them leave some unsettled.
+        mixed = pairs.groupBy("leader").agg(F.min("similar").alias("none"), F.max("similar").alias("some")).where("some and not none")
+        unsettled.append(pairs.join(mixed.select("leader"), "leader").select("wording", (~F.col("similar")).alias("open")))
         members = stored(near.join(similar, ["wording", "leader"], "left_anti").select("wording", "company", "band"), "band-members")
         if members.isEmpty():
             break
-    return links
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    unsettled.append(members.join(crowded, "band").select("wording", F.lit(True).alias("open")))
+    unsettled = stored(reduce(DataFrame.union, unsettled).groupBy("wording").agg(F.max("open").alias("open")), "unsettled-lines")
+    if not unsettled.isEmpty():
+        links.append(_links_by_rare_shingles(compared, unsettled, similarity))
+    return reduce(DataFrame.union, links)
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
@@ -306,13 +345,16 @@ def agreeing(words: np.ndarray, others: np.ndarray, at: np.ndarray, other_at: np
 
 def _extended(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Matches as ``doc_id``, ``first_doc_id``, ``shift``, ``start`` and ``end``, as far as the words around them agree."""
-    ids = matches.select("doc_id").union(matches.select("first_doc_id")).distinct()
-    blocks = stored(_word_blocks(docs.join(ids, "doc_id", "left_semi")), "word-blocks")
+    # Most texts have matches, so all are cut where they are read; to pick some would move every text.
+    blocks = _word_blocks(docs)
     in_block = lambda c: F.floor(F.col(c) / BLOCK).cast("int")
     pairs = matches.groupBy("doc_id", in_block("start").alias("block"), "first_doc_id", in_block("first_start").alias("first_block"))
     pairs = pairs.agg(F.collect_list(F.struct("start", "length", "first_start")).alias("found"))
-    firsts = blocks.select(F.col("doc_id").alias("first_doc_id"), F.col("block").alias("first_block"), F.col("words").alias("first_words"))
-    pairs = pairs.join(blocks, ["doc_id", "block"]).join(firsts, ["first_doc_id", "first_block"])
+    # Both sides rename every column, so that Spark cuts and shuffles the blocks once for the two joins.
+    copies = blocks.select(F.col("doc_id").alias("copy_id"), F.col("block").alias("copy_block"), F.col("words").alias("copy_words"))
+    firsts = blocks.select(F.col("doc_id").alias("original_id"), F.col("block").alias("original_block"), F.col("words").alias("first_words"))
+    pairs = pairs.join(copies, F.expr("doc_id = copy_id and block = copy_block")).withColumnRenamed("copy_words", "words")
+    pairs = pairs.join(firsts, F.expr("first_doc_id = original_id and first_block = original_block"))
 
     def laid_out(column: pa.Array, block: pa.Array, row: np.ndarray, at: np.ndarray, length: np.ndarray) -> tuple:
         """All words of a column, and for each match its place there and the words before and after it."""

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
+from animelake.llm.components import connected_components
 from animelake.llm.line_dedup import drop_repeated_lines, repeated_lines, within_one_word
-from animelake.llm.passages import _originals, _paragraphs, hashed_words, paragraph_starts, repeated_passages, shingle_hashes
+from animelake.llm.passages import _originals, _paragraphs, _similar_lines, hashed_words, paragraph_starts, repeated_passages, shingle_hashes
 from animelake.llm.quotations import reply_order
 
 
@@ -129,6 +130,31 @@ def test_similar_lines_of_crowded_bands_equal_brute_force(spark):
     assert len(wanted) > 500 and len(originals) >= 0.99 * len(wanted) and found == set(wanted.values())
 
 
+def test_no_similar_line_of_a_band_is_lost(spark):
+    # One band holds ten notices with edits of edits: many are similar to another edit only, not to the notice.
+    draw = random.Random(13)
+    invent = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    common, lines = invent(15), []
+    for _ in range(10):
+        edits = [[*common, *invent(45)]]
+        for _ in range(11):
+            line, k = draw.choice(edits), draw.randrange(60)
+            edits.append([*line[:k], *invent(1), *line[k + 1 :]])
+        lines += edits
+    draw.shuffle(lines)
+    sets = [{tuple(line[k : k + 5]) for k in range(56)} for line in lines]
+    first = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and first[a] != first[b]:
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    banded = docs.selectExpr("doc_id wording", "struct(doc_id, 0 start) first", "array(7L) bands")
+    found = connected_components(_similar_lines(docs, banded, 0.8), "wording", "leader").collect()
+    assert {r.node: r.component for r in found} == {k: f for k, f in enumerate(first) if first.count(f) > 1}
+
+
 def test_words_and_paragraph_starts_equal_a_plain_version():
     draw = random.Random(12)
     texts = ["".join(draw.choices("ab \n", k=draw.choice([0, 1, 30, 400, 3000]))).encode() for _ in range(60)]
