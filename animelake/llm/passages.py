@@ -285,8 +285,8 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> Data
     met = stored(met.select("wording", "most", "met"), "band-members")
 
     chosen = stored(met.select("wording", "most").join(lines.select("wording", "first.*"), "wording"), "chosen-lines")
-    texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-    compared = _line_shingles(texts).join(chosen, ["doc_id", "start"]).groupBy("wording").agg(F.first("most").alias("most"), F.first("shingles").alias("shingles"))
+    # All texts are cut where they are read: shingles take less room than the texts that they come from.
+    compared = _line_shingles(docs).join(chosen, ["doc_id", "start"]).groupBy("wording").agg(F.first("most").alias("most"), F.first("shingles").alias("shingles"))
     compared = stored(compared.select("wording", "most", F.array_distinct("shingles").alias("shingles")), "compared-lines")
     # In a band of two either may lead, so only the lines of others are weighed.
     each = compared.where("most > 2").select("wording", F.explode("shingles").alias("shingle"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from animelake.llm import passages
 from animelake.llm.components import connected_components
 from animelake.llm.line_dedup import drop_repeated_lines, repeated_lines, within_one_word
 from animelake.llm.passages import _originals, _paragraphs, _similar_lines, hashed_words, paragraph_starts, repeated_passages, shingle_hashes
@@ -68,6 +69,19 @@ def test_short_lines_inside_different_texts_are_found(spark):
     assert {(r.doc_id, " ".join(texts[r.doc_id].split()[r.start : r.start + r.length]), r.removed) for r in rows} == wanted
 
 
+def test_texts_are_not_moved_to_compare_their_lines(spark, monkeypatch):
+    cut, plans = passages._line_shingles, []
+
+    def line_shingles(docs):
+        plans.append(docs._jdf.queryExecution().optimizedPlan().toString())
+        return cut(docs)
+
+    monkeypatch.setattr(passages, "_line_shingles", line_shingles)
+    texts = ["one two three four five six seven eight nine ten", "one two three four five six seven eight nine eleven"]
+    repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_edited_lines_are_found(spark):
     draw = random.Random(10)
     invent = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
