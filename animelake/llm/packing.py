@@ -115,10 +115,11 @@ class WordIds:
                 endings.append((word, stem, word[len(stem) :]))
         bare = set(words).difference(word for word, _, _ in endings)
         bare.update(part for _, *parts in endings for part in parts)
-        for word in bare.intersection(self.table.newer):
+        unknown = bare.difference(self.table.newer)
+        for word in bare - unknown:
             known[word] = self.table.newer[word]
         new: tuple[list[str], list[str]] = ([], [])
-        for word in bare.difference(known):
+        for word in unknown:
             text = word.decode()
             new[text.isalpha()].append(text)
         for letters, texts in enumerate(new):

@@ -29,9 +29,10 @@ class WordTable:
         missing = wanted.difference(self.newer)
         if missing and len(self.newer) + len(missing) > self.limit:
             self.older, self.newer, missing = self.newer, {}, wanted
-        met = missing.intersection(self.older)
-        self.newer.update((word, self.older[word]) for word in met)
-        self.newer.update(self.learn(list(missing - met)))
+        # Unlike an intersection, a difference with a table looks up the few words and does not walk the table.
+        new = missing.difference(self.older)
+        self.newer.update((word, self.older[word]) for word in missing - new)
+        self.newer.update(self.learn(list(new)))
         return [b"".join(map(self.newer.__getitem__, words)) for words in texts]
 
 

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -28,6 +29,15 @@ def test_table_learns_each_word_once_and_keeps_words_in_use():
     assert asked.count("a") == 1 and len(table.newer) <= 3 and len(table.older) <= 3
 
 
+def test_new_words_do_not_take_longer_in_a_full_table():
+    table = WordTable(lambda words: [(w, b"x") for w in words])
+    table.older = dict.fromkeys(map(str, range(500_000)), b"x")
+    before = time.process_time()
+    for k in range(500):
+        assert table.joined([[f"new {k}", str(k)]]) == [b"xx"]
+    assert time.process_time() - before < 1
+
+
 def test_ids_equal_the_library_on_random_texts(model):
     assert words_stand_alone(model)
     library, ids_of, draw = SentencePieceProcessor(model_proto=model), PieceIds(model), random.Random(3)
