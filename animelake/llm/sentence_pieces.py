@@ -33,6 +33,10 @@ MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: Words that are segmented in one call.
 WORDS_AT_ONCE = 1_000
+#: Words in a generation of a worker's table. Encoding and decoding run side by side, so that each core has two workers.
+WORDS_KEPT = 250_000
+#: Characters that are encoded, and ids that are decoded, before their results leave the worker.
+BLOCK = 500_000
 
 
 def words_stand_alone(model: bytes) -> bool:
@@ -59,7 +63,7 @@ class PieceIds:
     def __init__(self, model: bytes):
         self.pieces = SentencePieceProcessor(model_proto=model)
         self.by_words = words_stand_alone(model)
-        self.table = WordTable(self._learn)
+        self.table = WordTable(self._learn, WORDS_KEPT)
         self.opening = np.array([self.pieces.id_to_piece(i).startswith(MARK) for i in range(self.pieces.get_piece_size())])
 
     def _learn(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
@@ -105,7 +109,7 @@ def encode_texts(docs: DataFrame, model: bytes, end: bool = True) -> DataFrame:
         last = np.array([ids_of.pieces.eos_id()] if end else [], "<i4").tobytes()
         for batch in batches:
             done = 0
-            for texts in in_blocks(batch.column(1)):
+            for texts in in_blocks(batch.column(1), BLOCK):
                 coded = [ids + last for ids in ids_of([text or "" for text in texts])]
                 offsets = np.cumsum([0, *map(len, coded)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
@@ -115,14 +119,27 @@ def encode_texts(docs: DataFrame, model: bytes, end: bool = True) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encoded, "doc_id long, ids array<int>")
 
 
+def id_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[list[int] | None]]]:
+    """The rows of ``batch`` (``doc_id``, ``ids``) in parts of about ``BLOCK`` ids, or one row if it is longer, each with its lists of ids."""
+    column = batch.column(1)
+    ends, known, first = column.offsets.to_numpy(), column.is_valid().to_pylist(), 0
+    while first < len(batch):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK, "right")) - 1)
+        ids = column.values.slice(ends[first], ends[last] - ends[first]).to_numpy().tolist()
+        places = (ends[first : last + 1] - ends[first]).tolist()
+        yield batch.slice(first, last - first), [ids[a:b] if there else None for a, b, there in zip(places, places[1:], known[first:last])]
+        first = last
+
+
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the model gives for the ids; null ids give null."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_ids(model).pieces
         for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) for ids in (value.as_py() for value in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for rows, lists in id_blocks(batch):
+                texts = [None if ids is None else pieces.decode(ids) for ids in lists]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
 

@@ -3,10 +3,12 @@ import os
 import random
 import time
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from animelake.llm.sentence_pieces import MARK, PieceIds, decode_ids, encode_texts, piece_digests_job, read_model, words_stand_alone
+from animelake.llm import sentence_pieces
+from animelake.llm.sentence_pieces import MARK, PieceIds, decode_ids, encode_texts, id_blocks, piece_digests_job, read_model, words_stand_alone
 from animelake.llm.word_table import WordTable
 
 
@@ -29,6 +31,14 @@ def test_table_learns_each_word_once_and_keeps_words_in_use():
     assert asked.count("a") == 1 and len(table.newer) <= 3 and len(table.older) <= 3
 
 
+def test_long_words_fill_a_table_sooner():
+    table = WordTable(lambda words: [(w, w.encode()) for w in words], limit=1_000)
+    for k in range(100):
+        text = f"{k:03}" * 1_000
+        assert table.joined([[text, "a"]]) == [text.encode() + b"a"]
+        assert sum(map(len, [*table.newer, *table.older])) <= 2 * 20 * 1_000
+
+
 def test_new_words_do_not_take_longer_in_a_full_table():
     table = WordTable(lambda words: [(w, b"x") for w in words])
     table.older = dict.fromkeys(map(str, range(500_000)), b"x")
@@ -58,6 +68,22 @@ def test_models_with_pieces_across_words_encode_whole_texts(model):
     assert PieceIds(crossing)([text]) == [b"".join(i.to_bytes(4, "little") for i in SentencePieceProcessor(model_proto=crossing).encode(text))]
 
 
+def test_workers_hold_few_words(model):
+    ids_of = PieceIds(model)
+    for first in range(0, 1_000_000, 50_000):
+        ids_of([" ".join(map(str, range(first, first + 50_000)))])
+    assert len(ids_of.table.newer) + len(ids_of.table.older) <= 500_000
+
+
+def test_ids_are_decoded_in_small_parts(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "BLOCK", 4)
+    lists = [[9], [1, 2], [], None, [3, 4], [5, 6, 7, 8, 9], None, [1]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "ids"])
+    parts = list(id_blocks(batch.slice(1)))
+    assert [len(rows) for rows, _ in parts] == [4, 1, 2]
+    assert [row for _, part in parts for row in part] == [row for rows, _ in parts for row in rows.column(1).to_pylist()] == lists[1:]
+
+
 def test_odd_rows_round_trip(odd_documents, no_documents, model):
     encoded = encode_texts(odd_documents, model)
     rows = decode_ids(encoded, model).collect()
