@@ -76,7 +76,10 @@ class WordIds:
 
     #: A control character whose token stands between words that are encoded together.
     BREAK = "\x01"
-    PUNCTUATION = b".,;:!?#$%&*|<>"
+    #: Turns white space into spaces, small letters into "a" and punctuation that ends a word into full stops.
+    KINDS = bytes.maketrans(b"\t\n\v\f\r" + b"bcdefghijklmnopqrstuvwxyz" + b",;:!?#$%&*|<>", b" " * 5 + b"a" * 25 + b"." * 13)
+    #: What the combining marks from U+0300 to U+033F begin with in UTF-8.
+    MARKS = b"\xcc"
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -106,34 +109,42 @@ class WordIds:
         coded = ids.tobytes()
         yield from (coded[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))
 
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of new words; a word before punctuation is encoded once for all its endings."""
-        known, endings = {}, []
-        for word in words:
-            stem = word.rstrip(self.PUNCTUATION)
-            if stem != word and stem[-1:].isalpha():
-                endings.append((word, stem, word[len(stem) :]))
-        bare = set(words).difference(word for word, _, _ in endings)
-        bare.update(part for _, *parts in endings for part in parts)
-        unknown = bare.difference(self.table.newer)
-        for word in bare - unknown:
-            known[word] = self.table.newer[word]
+    def _learn(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """New words with their ids."""
         new: tuple[list[str], list[str]] = ([], [])
-        for word in unknown:
+        for word in words:
             text = word.decode()
             new[text.isalpha()].append(text)
         for letters, texts in enumerate(new):
             for start in range(0, len(texts), WORDS_AT_ONCE):
                 some = texts[start : start + WORDS_AT_ONCE]
-                known.update(zip(map(str.encode, some), self._encoded(some, bool(letters))))
-        known.update((word, known[stem] + known[ending]) for word, stem, ending in endings)
-        return known
+                yield from zip(map(str.encode, some), self._encoded(some, bool(letters)))
+
+    def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """Texts cut around white space and before punctuation that follows a letter, and the number of parts before each text and in all."""
+        data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        kinds = np.frombuffer(data.translate(self.KINDS), "u1")
+        space = kinds == ord(" ")
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (space[1:] != space[:-1]) | ((kinds[:-1] == ord("a")) & (kinds[1:] == ord(".")))
+        cut[ends] = True
+        places = np.flatnonzero(cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+        return words, np.searchsorted(places, ends)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         # What may name a special token is encoded whole, since lower-casing could make or break it.
         plain = {i: self._ids(text.decode()).tobytes() for i, text in enumerate(texts) if b"<|" in text}
-        coded = self.table.joined([[] if i in plain else text.lower().split() for i, text in enumerate(texts)])
-        return [plain.get(i, ids) for i, ids in enumerate(coded)]
+        # Some capitals keep a mark apart that the small letter merges with, so texts with marks stay as they are.
+        words, ends = self._words([b"" if i in plain else text if self.MARKS in text else text.lower() for i, text in enumerate(texts)])
+        # Arrow numbers the words, so that only distinct ones become Python objects and are looked up.
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.table.results(set(distinct))
+        coded = pa.array([known[word] for word in distinct], pa.large_binary()).take(numbered.indices)
+        _, offsets, ids = coded.buffers()
+        places = np.frombuffer(offsets, "<i8")[ends].tolist()
+        return [plain.get(i) or ids[a:b].to_pybytes() for i, (a, b) in enumerate(zip(places, places[1:]))]
 
 
 @lru_cache(maxsize=1)

@@ -27,9 +27,8 @@ class WordTable:
         self.older: dict[str | bytes, bytes] = {}
         self.length = 0  # of the newer words together
 
-    def joined(self, texts: Sequence[list]) -> list[bytes]:
-        """The results of each text's words, joined in the order of the words."""
-        wanted = set().union(*texts)
+    def results(self, wanted: set) -> dict[str | bytes, bytes]:
+        """The table's newer words with their results, all wanted ones among them."""
         missing = wanted.difference(self.newer)
         length = self.length + sum(map(len, missing))
         if missing and (len(self.newer) + len(missing) > self.limit or length > self.limit * WORD_LENGTH):
@@ -40,7 +39,12 @@ class WordTable:
         new = missing.difference(self.older)
         self.newer.update((word, self.older[word]) for word in missing - new)
         self.newer.update(self.learn(list(new)))
-        return [b"".join(map(self.newer.__getitem__, words)) for words in texts]
+        return self.newer
+
+    def joined(self, texts: Sequence[list]) -> list[bytes]:
+        """The results of each text's words, joined in the order of the words."""
+        known = self.results(set().union(*texts))
+        return [b"".join(map(known.__getitem__, words)) for words in texts]
 
 
 def in_blocks(column: pa.Array, length: int = BLOCK) -> Iterator[list]:

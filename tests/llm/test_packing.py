@@ -1,6 +1,8 @@
+import tracemalloc
 import zlib
 
 import numpy as np
+from tokenizers import Tokenizer, normalizers
 
 from animelake.llm.packing import BestFit, WordIds, pack_documents
 
@@ -20,6 +22,26 @@ def test_word_ids_equal_plain_encoding(letter_tokenizer):
     assert [ids([text.encode()])[0] for text in reversed(texts)] == plain[::-1]
 
 
+def test_a_repeated_word_costs_no_object_for_each_place(letter_tokenizer):
+    ids, words = WordIds(letter_tokenizer), 300_000
+    text = b"ab cd. " * (words // 2)
+    (once,) = ids([b"ab cd."])
+    tracemalloc.start()
+    (coded,) = ids([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert coded == once * (words // 2)
+    assert peak < 60 * words
+
+
+def test_capitals_keep_marks_that_small_letters_merge_with(letter_tokenizer):
+    tokenizer = Tokenizer.from_str(letter_tokenizer)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    text = "AB. T\u0308, t\u0308 T"
+    plain = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert WordIds(tokenizer.to_str())([text.encode()]) == [plain]
+
+
 def test_pieces_restore_every_document_and_fill_sequences(odd_documents, no_documents, letter_tokenizer):
     pieces = pack_documents(odd_documents, letter_tokenizer, capacity=64).collect()
     tokenizer = WordIds(letter_tokenizer).tokenizer
